@@ -44,7 +44,7 @@ def ordered_steps(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     summary = with_bucket.groupBy(*keys, b).agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max(F.struct(*[F.col(c) for c in (*order, *carry)])).alias("_last"))
+        F.max(F.struct(*[F.col(c) for c in dict.fromkeys((*order, *carry))])).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(b)
     summary = summary.select(
         *keys, b,
