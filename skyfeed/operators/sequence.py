@@ -20,19 +20,26 @@ from pyspark.sql import functions as F
 
 def ordered_steps(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   carry: Sequence[str], bucket: Column | None = None,
-                  seq_as: str = "seq", prev_prefix: str = "prev_") -> DataFrame:
-    """Add ``seq_as`` (1, 2, ... per key in ``order``) and ``prev_<c>`` for each
-    ``c`` in ``carry`` (its value on the previous row of the key, or null).
+                  seq_as: str = "seq", prev_prefix: str = "prev_",
+                  running: Sequence[str] = (), running_prefix: str = "cum_") -> DataFrame:
+    """Add ``seq_as`` (1, 2, ... per key in ``order``), ``prev_<c>`` for each
+    ``c`` in ``carry`` (its value on the previous row of the key, or null) and
+    ``cum_<c>`` for each ``c`` in ``running`` (sum of ``c`` over the key's rows
+    up to and including this one).
 
     ``order`` must be unique within a key.  ``bucket`` must be monotone in
     ``order`` (for example the hour of a time column); without it a single
     window per key is used."""
     prev_cols = {c: f"{prev_prefix}{c}" for c in carry}
+    cum_cols = {c: f"{running_prefix}{c}" for c in running}
+    upto = (Window.unboundedPreceding, Window.currentRow)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = df.withColumn(seq_as, F.row_number().over(w).cast("bigint"))
         for c, p in prev_cols.items():
             out = out.withColumn(p, F.lag(c).over(w))
+        for c, p in cum_cols.items():
+            out = out.withColumn(p, F.sum(c).over(w.rowsBetween(*upto)))
         return out
 
     b = "_bucket"
@@ -41,20 +48,28 @@ def ordered_steps(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local = with_bucket.withColumn("_rn", F.row_number().over(w))
     for c, p in prev_cols.items():
         local = local.withColumn(p, F.lag(c).over(w))
+    for c, p in cum_cols.items():
+        local = local.withColumn(p, F.sum(c).over(w.rowsBetween(*upto)))
 
     summary = with_bucket.groupBy(*keys, b).agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max(F.struct(*[F.col(c) for c in dict.fromkeys((*order, *carry))])).alias("_last"))
+        F.max(F.struct(*[F.col(c) for c in dict.fromkeys((*order, *carry))])).alias("_last"),
+        *[F.sum(c).alias(f"_sum_{i}") for i, c in enumerate(cum_cols)])
     wb = Window.partitionBy(*keys).orderBy(b)
+    earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *keys, b,
-        F.coalesce(F.sum("_cnt").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-        F.lag("_last").over(wb).alias("_prev_last"))
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"),
+        F.lag("_last").over(wb).alias("_prev_last"),
+        *[F.coalesce(F.sum(f"_sum_{i}").over(earlier), F.lit(0)).alias(f"_pre_{i}")
+          for i in range(len(cum_cols))])
 
     joined = local.join(summary, on=[*keys, b], how="inner")
     out = joined.withColumn(seq_as, (F.col("_before") + F.col("_rn")).cast("bigint"))
     for c, p in prev_cols.items():
         out = out.withColumn(p, F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}"))
                                   .otherwise(F.col(p)))
-    return out.drop(b, "_rn", "_before", "_prev_last")
+    for i, (c, p) in enumerate(cum_cols.items()):
+        out = out.withColumn(p, F.col(f"_pre_{i}") + F.col(p))
+    pre = [f"_pre_{i}" for i in range(len(cum_cols))]
+    return out.drop(b, "_rn", "_before", "_prev_last", *pre)
