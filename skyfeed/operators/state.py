@@ -204,3 +204,21 @@ def hit_rate(lookups: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("found"), 1)).alias("n_found"))
             .withColumn("hit_rate", (F.col("n_found") / F.col("n_requests")).cast("double")))
 
+
+
+def change_feed(messages: DataFrame, hour_bucket: Column | None = None) -> DataFrame:
+    """Messages that alter their key's seven fields: the key's first message
+    and every one whose fields differ from the previous message's (in
+    (timestamp, topic, partition, offset) order).  change_no counts them."""
+    from skyfeed.operators.sequence import ordered_steps
+
+    m = messages.select("key", *RECENCY, F.struct(*VALUE_FIELDS).alias("_fields"))
+    order = list(RECENCY)
+    steps = ordered_steps(m, ["key"], order, ["_fields"], bucket=hour_bucket)
+    flagged = steps.withColumn(
+        "_change", (F.col("prev__fields").isNull()
+                    | ~F.col("_fields").eqNullSafe(F.col("prev__fields"))).cast("int"))
+    changes = flagged.where(F.col("_change") == 1).drop("seq", "prev__fields", "_fields")
+    numbered = ordered_steps(changes, ["key"], order, [], bucket=hour_bucket,
+                             seq_as="change_no")
+    return numbered.select("key", "topic", "partition", "offset", "timestamp", "change_no")

@@ -67,7 +67,8 @@ def fetch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_polls"),
                  F.count(F.when(F.col("received_at").isNull(), 1)).alias("n_failed"),
                  F.avg("ms").alias("mean_ms"), F.max("ms").alias("max_ms"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").alias("median_ms")))
+                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").cast("bigint")
+                 .alias("median_ms")))
 
 
 def _hour_buckets(start_ms: Column, end_ms: Column) -> Column:
