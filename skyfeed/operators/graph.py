@@ -42,29 +42,44 @@ def shortest_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     return found.select("airport", "reachable", F.col("hops").cast("int").alias("hops"))
 
 
-def min_label_components(edges: DataFrame) -> DataFrame:
+def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of the undirected graph of ``edges(src, dst)``:
     every node labelled with the least node of its component.
 
-    Labels spread to neighbours as a minimum, then jump along labels (a node
-    takes its label's label), which shortens long chains quickly."""
+    Each round hooks every label (a node standing for its group) to the least
+    label found across any edge leaving its group, then lets every node jump
+    to its label's new label.  Groups merge along whole edges of the label
+    graph, so long chains collapse in few rounds."""
     und = _cut(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _cut(und.select(F.col("src").alias("node")).distinct()
                   .withColumn("label", F.col("node")))
-    while True:
-        spread = (und.join(labels, und.src == labels.node)
-                  .select(F.col("dst").alias("node"), "label"))
-        nxt = _cut(labels.unionByName(spread).groupBy("node")
-                   .agg(F.min("label").alias("label")))
-        of_label = nxt.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jump = _cut(nxt.join(of_label, "label")
-                    .select("node", F.least("label", "label2").alias("label")))
-        changed = (jump.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")))
-        labels = jump
+    for _ in range(max_rounds):
+        by_src = labels.select(F.col("node").alias("src"), F.col("label").alias("ls"))
+        by_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
+        # Least label across any edge into each group, keyed by the group label.
+        hooks = (und.join(by_src, "src").join(by_dst, "dst")
+                 .where(F.col("ls") < F.col("ld"))
+                 .groupBy(F.col("ld").alias("label")).agg(F.min("ls").alias("hook")))
+        # A node's label becomes the least of its own label, its group's hook
+        # and its neighbours' labels.
+        via_group = labels.join(hooks, "label", "left").select(
+            "node", F.least("label", F.coalesce("hook", "label")).alias("label"))
+        via_edge = und.join(by_src, "src").select(F.col("dst").alias("node"),
+                                                  F.col("ls").alias("label"))
+        merged = _cut(via_group.unionByName(via_edge).groupBy("node")
+                      .agg(F.min("label").alias("label")))
+        # Jump: take the label of the node named by the label.
+        roots = _cut(merged.select(F.col("node").alias("label"),
+                                   F.col("label").alias("root")))
+        jumped = _cut(merged.join(roots, "label", "left").select(
+            "node", F.least("label", F.coalesce("root", "label")).alias("label")))
+        old = labels.select("node", F.col("label").alias("old_label"))
+        changed = jumped.join(old, "node").where(F.col("label") != F.col("old_label"))
+        labels = jumped
         if changed.isEmpty():
-            return labels
+            break
+    return labels
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
