@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A feed line is split on every run of characters other than ASCII letters,
-# digits, the double quote, the dot and the hyphen.  Leading and trailing
-# separators leave an empty first or last token (Spark's split keeps them).
-FEED_SEPARATOR = r'[^a-zA-Z0-9".-]+'
+# digits, the double quote, the dot and the hyphen, i.e. of [^a-zA-Z0-9".-].
+# The class is written as the ranges of those separator characters: the same
+# set, which Java's regex engine matches several times faster than the
+# negated form.  Leading and trailing separators leave an empty first or last
+# token (Spark's split keeps them).
+FEED_SEPARATOR = r'[\x00-\x21\x23-\x2C/\x3A-\x40\x5B-\x60\x7B-\x{10FFFF}]+'
 
 # A finite decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"

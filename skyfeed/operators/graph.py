@@ -83,7 +83,7 @@ def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 300, check_every: int = 5) -> DataFrame:
+             max_iter: int = 300, check_every: int = 10) -> DataFrame:
     """PageRank over the distinct unweighted edges ``(src, dst)``: the fixed
     point of r(v) = (1 - d) / N + d * (sum over u -> v of r(u) / out(u)
     + sum over nodes u without out-edges of r(u) / N).  Iterates until the
@@ -106,9 +106,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                     .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")))
     ranks = _cut(degrees.select("node", "out_degree", F.lit(1.0 / n).alias("rank")))
     for i in range(1, max_iter + 1):
-        # Rank held by nodes without out-edges, as a scalar subquery.
-        dangling = ranks.where(F.col("out_degree") == 0).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        # Rank held by nodes without out-edges: one number per round, so the
+        # next round's plan refers to this round's ranks only once.
+        dangling = F.lit(ranks.where(F.col("out_degree") == 0).agg(
+            F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0])
         sent = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
@@ -118,6 +119,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                        (F.lit((1.0 - damping) / n)
                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
                                             + dangling / F.lit(n))).alias("rank")))
+        # Each round refers to the last one twice (its ranks and their
+        # inflow), so the lineage is cut every round to keep plans small.
         nxt = _cut(nxt)
         done = (i % check_every == 0 and
                 nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] < tol)

@@ -77,6 +77,17 @@ def multi_topic_latest_state(spark: SparkSession, tables_dir: str,
                     "origin", "destination", "topic", "partition", "offset")
 
 
+def labelled_reports(lines: DataFrame) -> DataFrame:
+    """Every distinct line with its status, raw text and report fields
+    (fields are meaningful for ok lines only)."""
+    tok = F.col("_tok")
+    return (feed_ops.tokenized(lines)
+            .select(*feed_ops.ORDERING, "line",
+                    feed_ops.status_of(F.col("line_no"), F.col("line"), tok).alias("status"),
+                    *feed_ops.report_columns(tok))
+            .dropDuplicates(["poll_id", "line_no"]))
+
+
 def producer_outputs(lines: DataFrame, topic: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The producer's three outputs from landed lines: messages (one per ok
     line), rejected lines with their status, and line counts per status."""
@@ -97,10 +108,18 @@ def snapshot_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
     when servers are given.  Returns the messages written, read back."""
     out = out_dir or new_run_dir(spark, "snapshot_to_topic")
     lines = read_table(spark, tables_dir, "feed_lines")
-    messages, rejected, status_counts = producer_outputs(lines, topic)
-    write_table(rejected, os.path.join(out, "quarantine"))
+    # Label and parse every distinct line once; the three outputs read that
+    # table back instead of parsing the feed three times.
+    labelled = labelled_reports(lines)
+    write_table(labelled, os.path.join(out, "labelled"))
+    labelled = spark.read.parquet(os.path.join(out, "labelled"))
+    ok = labelled.where(F.col("status") == "ok")
+    write_table(labelled.where(F.col("status") != "ok").select(
+        *feed_ops.ORDERING, "status", "line"), os.path.join(out, "quarantine"))
+    messages = msg.encode_messages(ok, topic)
     write_table(messages, os.path.join(out, "messages"), partition_by=["topic"])
-    write_table(status_counts, os.path.join(out, "status_counts"))
+    write_table(labelled.groupBy("status").agg(F.count(F.lit(1)).alias("n")),
+                os.path.join(out, "status_counts"))
     if kafka_servers:
         publish_kafka(messages, kafka_servers)
     written = spark.read.parquet(os.path.join(out, "messages"))
