@@ -57,3 +57,28 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str,
     (messages.selectExpr(f"{topic_column} AS topic", "CAST(key AS BINARY) AS key",
                          "CAST(value AS BINARY) AS value")
      .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
+def write_store_hashes(hash_rows: DataFrame, client_factory, batch_size: int = 500) -> None:
+    """Write (key, field, value) rows to a key-value store as hashes, from the
+    executors.  ``client_factory()`` returns a client with ``pipeline()``
+    whose pipelines offer ``hset(key, mapping=...)`` and ``execute()`` (the
+    usual Redis client interface).  Rows of one key are grouped so all seven
+    fields of an aircraft are replaced together."""
+    from pyspark.sql import functions as F
+
+    grouped = hash_rows.groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
+
+    def write_partition(rows):
+        client = client_factory()
+        pipe = client.pipeline()
+        n = 0
+        for row in rows:
+            pipe.hset(row["key"], mapping=dict(row["fields"]))
+            n += 1
+            if n % batch_size == 0:
+                pipe.execute()
+        pipe.execute()
+
+    grouped.foreachPartition(write_partition)
