@@ -9,11 +9,15 @@ model) entries.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfeed.functions.time import INTERVAL_MS
 from skyfeed.operators.aggregate import latest_per_key, top_k, top_per_group
+from skyfeed.session import new_run_dir
+from skyfeed.sources.sinks import write_table
 from skyfeed.sources.tables import read_table
 
 # Reference SQL (DuckDB) over a view named model_count_log.
@@ -94,13 +98,23 @@ def count_log_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup(_log(spark, tables_dir))
 
 
-def latest_model_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each model's count from the last interval in which it appeared."""
-    r = rollup(_log(spark, tables_dir))
-    latest = latest_per_key(r, ["aircraft_model"], ["batch_ms"], ["n"])
+def latest_counts(log: DataFrame) -> DataFrame:
+    """Each model's count from the last interval in which it appeared; models
+    absent from later intervals keep that older count."""
+    latest = latest_per_key(rollup(log), ["aircraft_model"], ["batch_ms"], ["n"])
     return latest.select("aircraft_model", "n", F.col("batch_ms").alias("last_batch_ms"))
 
 
+def latest_model_counts(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write each model's latest count to a table of its own (apart from the
+    aircraft state) and return it, read back."""
+    out = out_dir or new_run_dir(spark, "latest_model_counts")
+    write_table(latest_counts(_log(spark, tables_dir)), os.path.join(out, "model_counts"))
+    return spark.read.parquet(os.path.join(out, "model_counts")).select(
+        "aircraft_model", "n", "last_batch_ms")
+
+
 def batch_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Up to ``n`` model counts per interval, largest first, marking intervals
     that had more models."""

@@ -9,7 +9,7 @@ import pytest
 
 BATCH_MODULES = ["feed", "reports", "topic", "state", "offsets", "counts", "polls", "tracks"]
 WRITERS = {"snapshot_to_topic", "dashboard_refresh", "state_json_export", "state_hash_rows",
-           "state_upsert_merge"}
+           "state_upsert_merge", "latest_model_counts"}
 
 
 def _plan(df) -> str:
