@@ -16,7 +16,7 @@ from skyfeed.operators import feed as feed_ops
 from skyfeed.operators import messages as msg
 from skyfeed.operators import state as st
 from skyfeed.operators.aggregate import latest_per_key
-from skyfeed.sources.sinks import read_batches, write_batch
+from skyfeed.sources.sinks import batch_path, read_batches, write_batch
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -124,12 +124,27 @@ def dashboard_stream(records: DataFrame, out_dir: str, topics: str | Iterable[st
     spark = records.sparkSession
     schema = _STATE_SCHEMA
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = st.state_of(batch)
+    def previous(batch_id: int) -> DataFrame | None:
+        # Every batch writes the table, so the one before is normally at
+        # batch_id - 1; only after a gap are all earlier tables scanned.
+        if batch_id == 0:
+            return None
+        try:
+            return spark.read.schema(schema).parquet(batch_path(folder, batch_id - 1))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
         before = read_batches(spark, folder, schema).where(F.col("batch_id") < batch_id)
         last = before.agg(F.max("batch_id")).first()[0]
-        prev = before.where(F.col("batch_id") == F.lit(last)).drop("batch_id") \
-            if last is not None else fresh.limit(0)
+        if last is None:
+            return None
+        return before.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = st.state_of(batch)
+        prev = previous(batch_id)
+        if prev is None:
+            prev = fresh.limit(0)
         both = prev.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
         merged = latest_per_key(both, ["key"], list(msg.RECENCY), list(VALUE_FIELDS))
         top = (merged.orderBy(*[F.col(c).desc() for c in msg.RECENCY]).limit(n)
