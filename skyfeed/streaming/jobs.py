@@ -90,16 +90,52 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
     return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
 
 
-def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current state from the consumer's per-batch outputs: per key, the row
-    of the greatest (timestamp, topic, partition, offset); message counts
-    summed over batches."""
-    parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
+def _merge_state(parts: DataFrame) -> DataFrame:
     merged = latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS))
     totals = parts.groupBy("key").agg(F.sum("n_messages").alias("n_messages"))
     return merged.join(totals, "key")
 
 
+def _snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, os.path.join(out_dir, "state_snapshots"), _STATE_SCHEMA)
+
+
+def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current state from the consumer's outputs: the newest compacted
+    snapshot (if any) and the per-batch states written after it; per key the
+    row of the greatest (timestamp, topic, partition, offset), message counts
+    summed."""
+    parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
+    snaps = _snapshots(spark, out_dir)
+    upto = snaps.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        newest = snaps.where(F.col("batch_id") == F.lit(upto))
+        parts = parts.where(F.col("batch_id") > F.lit(upto)).unionByName(newest)
+    return _merge_state(parts.drop("batch_id"))
+
+
+def compact_state(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold every per-batch state written so far into one snapshot, stored as
+    ``state_snapshots/batch_id=<last batch folded>``, so readers merge one
+    snapshot and the batches after it.  Safe to run while the stream runs:
+    it only adds a folder, and a batch replayed later is newer than it.
+    Returns the last batch folded, or None when there is nothing to fold."""
+    parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
+    last = parts.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    # Only batches up to `last` are folded, even if more land meanwhile.
+    snaps = _snapshots(spark, out_dir)
+    upto = snaps.agg(F.max("batch_id")).first()[0]
+    base = parts.where(F.col("batch_id") <= F.lit(last))
+    if upto is not None:
+        base = base.where(F.col("batch_id") > F.lit(upto)).unionByName(
+            snaps.where(F.col("batch_id") == F.lit(upto)))
+    folded = _merge_state(base.drop("batch_id")).select(*_STATE_SCHEMA.fieldNames())
+    write_batch(folded, os.path.join(out_dir, "state_snapshots"), last)
+    return last
+
+
 def read_counts(spark: SparkSession, out_dir: str, folder: str = "counts",
                 keys: tuple[str, ...] = ("batch_ms", "aircraft_model"),
                 schema: T.StructType = _COUNT_SCHEMA) -> DataFrame:

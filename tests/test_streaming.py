@@ -151,3 +151,21 @@ def test_late_tolerant_counts_drop_only_late_records(spark, tmp_path, odd_dir):
             for r in streams.stream_model_counts(spark, odd_dir).collect()}
     assert got and all(got[k] <= full[k] for k in got)
     assert sum(got.values()) <= sum(full.values())
+
+
+def test_compacted_state_reads_the_same(spark, tmp_path, odd_dir, landed_records):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    _stage(landed_records[:4], inbox)
+    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
+    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
+    before = sorted(tuple(r) for r in jobs.read_state(spark, out).collect())
+    assert jobs.compact_state(spark, out) is not None
+    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) == before
+    _stage(landed_records[4:], inbox)
+    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
+    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
+    jobs.compact_state(spark, out)
+    want = state_plans.latest_state(spark, odd_dir).collect()
+    from skyfeed.operators import state as st
+    got = st.state_rows(jobs.read_state(spark, out)).collect()
+    assert_rows([tuple(r) for r in got], [tuple(r) for r in want])
