@@ -40,10 +40,12 @@ def stream_snapshot_files(spark: SparkSession, path: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """feed_lines from snapshot files as they land in a folder, each whole
     file in the micro-batch that picks it up."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path).select(
+    # The keyword form reads each file as one row; the same setting given as
+    # an option still yields one row per line.
+    files = reader.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified"))
     return lines_of_files(files)

@@ -315,14 +315,17 @@ def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
         T.StructField("poll_id", T.LongType()), T.StructField("line_no", T.LongType()),
         T.StructField("arrival_ms", T.LongType()), T.StructField("topic", T.StringType())])
+    # Each batch folder is partitioned by topic below it; the schema is given,
+    # so batches that produced no message read as empty.
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     folder = os.path.join(out_dir, "messages")
     try:
-        df = spark.read.option("basePath", folder).parquet(os.path.join(folder, "batch_id=*"))
+        df = spark.read.schema(full).parquet(folder)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema).select(
-                "topic", "key", "value", "poll_id", "line_no", "arrival_ms")
-        raise
+            df = spark.createDataFrame([], full)
+        else:
+            raise
     return df.select("topic", "key", "value", "poll_id", "line_no", "arrival_ms")
 
 

@@ -79,3 +79,33 @@ def test_store_hashes_hold_the_state(spark, small_dir, tmp_path):
                              "altitude": r.altitude, "speed": r.speed,
                              "aircraftModel": r.aircraft_model, "origin": r.origin,
                              "destination": r.destination}
+
+
+def test_streamed_snapshot_files_feed_the_producer(spark, tmp_path, small_dir):
+    """Snapshot files landing in a folder flow through the streaming producer
+    and give the same messages as the batch producer over the same lines."""
+    from skyfeed.operators import messages as msg
+    from skyfeed.operators.feed import extract_reports
+    from skyfeed.sources.snapshot_files import stream_snapshot_files
+    from skyfeed.streaming import jobs
+
+    rows = pq.read_table(os.path.join(small_dir, "feed_lines.parquet")).to_pylist()
+    polls = {}
+    for r in rows:
+        polls.setdefault(r["poll_id"], {})[r["line_no"]] = r["line"]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for poll, lines in sorted(polls.items())[:6]:
+        # A made-up snapshot body built from the table's lines.
+        body = [lines.get(i, "") for i in range(max(lines) + 1)]
+        if not any("\n" in b for b in body):
+            (inbox / f"full_0_{poll}.js").write_text("\n".join(body), newline="")
+    out = str(tmp_path / "out")
+    stream = stream_snapshot_files(spark, str(inbox), max_files_per_trigger=2)
+    jobs.produce_topic(stream, out, "positions.live").awaitTermination()
+    got = jobs.read_messages(spark, out).select("key", "value", "poll_id", "line_no")
+    batch_lines = read_snapshot_files(spark, str(inbox))
+    want = msg.encode_messages(extract_reports(batch_lines), "positions.live").select(
+        "key", "value", "poll_id", "line_no")
+    assert got.count() > 0
+    assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
