@@ -61,3 +61,12 @@ def test_topic_filter_is_pushed(spark, small_dir):
     from skyfeed.plans import state
     plan = _plan(state.latest_state(spark, small_dir))
     assert "In(topic, [positions.live])" in plan or "EqualTo(topic,positions.live)" in plan
+
+
+@pytest.mark.parametrize("module,name", [
+    ("tracks", "aircraft_track"), ("tracks", "flight_sessions"), ("polls", "snapshot_gaps"),
+    ("offsets", "offset_gaps"), ("offsets", "offset_resets"), ("counts", "cumulative_model_counts"),
+    ("feed", "feed_latest_state"), ("polls", "late_snapshots")])
+def test_ordered_work_never_runs_in_one_partition(spark, small_dir, module, name):
+    df = getattr(importlib.import_module(f"skyfeed.plans.{module}"), name)(spark, small_dir)
+    assert "SinglePartition" not in _plan(df)
