@@ -42,19 +42,20 @@ def shortest_hops(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     return found.select("airport", "reachable", F.col("hops").cast("int").alias("hops"))
 
 
-def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def min_label_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph of ``edges(src, dst)``:
     every node labelled with the least node of its component.
 
     Each round hooks every label (a node standing for its group) to the least
     label found across any edge leaving its group, then lets every node jump
     to its label's new label.  Groups merge along whole edges of the label
-    graph, so long chains collapse in few rounds."""
+    graph, so long chains collapse in few rounds.  It ends when no label
+    changes."""
     und = _cut(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _cut(und.select(F.col("src").alias("node")).distinct()
                   .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         by_src = labels.select(F.col("node").alias("src"), F.col("label").alias("ls"))
         by_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("ld"))
         # Least label across any edge into each group, keyed by the group label.
@@ -78,8 +79,7 @@ def min_label_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         changed = jumped.join(old, "node").where(F.col("label") != F.col("old_label"))
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
