@@ -4,8 +4,8 @@ All n-grams have one global order, that of their 64-bit hashes, and the order
 is cut into fragments (vertical partitioning).
 
 * Search: two sets that are similar enough differ in D n-grams at most, so of
-  D + 1 fragments one at least is the same in both.  Documents that share a
-  whole fragment meet; how many fragments there are depends on the set's size.
+  D + k fragments k at least are the same in both.  Sets that agree in as many
+  whole fragments meet; how many fragments there are depends on the set's size.
 * Count: for documents that met, the overlap of every pair is counted in each
   fragment by itself and summed over the fragments.
 
@@ -25,6 +25,9 @@ from skyfeed.llm.tables import written
 from skyfeed.llm.text import mix, slices, span_hashes, text_bytes, word_spans
 from skyfeed.operators.graph import min_label_components
 
+#: Sets with a common fragment that are paired with each other; where more have
+#: it, they are all tied to one of them.
+PAIRED = 16
 #: Documents, and n-grams, that one task compares with each other.
 BLOCK_DOCS, BLOCK_GRAMS = 1500, 1_500_000
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -74,18 +77,19 @@ def _running(values: np.ndarray) -> np.ndarray:
 
 
 def fragment_keys(grams: np.ndarray, bounds: np.ndarray, percent: int
-                  ) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) of all fragments of all sets.
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, key, need) of all fragments of all sets: a similar set has ``need``
+    fragments of this set at least.
 
     A set takes part in the range of its size and in the next one if sets there
     can be similar to it.  Where too few of a set's fragments hold anything to
     be sure that a similar set shares one, it adds keys of finer fragments."""
     sizes = np.diff(bounds)
-    texts, keys = [], []
+    texts, keys, needs = [], [], []
     sums = _running(mix(grams + _FACTOR))
     for least, most, differences in size_bands(percent, int(sizes.max(initial=0)) * 100 // percent + 1):
         here = np.flatnonzero((sizes * 100 >= least * percent) & (sizes <= most))
-        fragments = differences + 1 + differences // 8
+        fragments = differences + 1 + differences // 5
         while len(here):
             n = sizes[here]
             at = np.repeat(bounds[here] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
@@ -97,15 +101,17 @@ def fragment_keys(grams: np.ndarray, bounds: np.ndarray, percent: int
             digest = sums[at[stop - 1] + 1] - sums[at[new]]
             texts.append(owner[new])
             keys.append(mix(digest + mix(part[new] * _FACTOR + np.uint64(most * 4096 + fragments))))
-            filled = np.bincount(owner[new], minlength=len(sizes))[here]
+            filled = np.bincount(owner[new], minlength=len(sizes))
+            needs.append(np.clip(filled[owner[new]] - differences, 1, 127))
+            filled = filled[here]
             here, fragments = here[filled <= differences], fragments * 4
     if not texts:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(texts), np.concatenate(keys)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(texts), np.concatenate(keys), np.concatenate(needs)
 
 
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc, n_grams, a digest of its set and the keys of its fragments."""
+    """doc, n_grams, a digest of its set and its fragments' keys and needs."""
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -115,72 +121,117 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for salt in (1, 2):
                 digests.append(np.diff(_running(mix(grams + np.uint64(salt)))[bounds])
                                .view(np.int64))
-            owner, keys = fragment_keys(grams, bounds, percent)
-            keys = keys[np.argsort(owner, kind="stable")].view(np.int64)
-            ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(sizes)))))
+            owner, keys, needs = fragment_keys(grams, bounds, percent)
+            order = np.argsort(owner, kind="stable")
+            ends = pa.array(np.concatenate(
+                ([0], np.cumsum(np.bincount(owner, minlength=len(sizes))))).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(sizes), *map(pa.array, digests),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys))],
-                ["doc", "n_grams", "digest_1", "digest_2", "keys"])
+                 pa.ListArray.from_arrays(ends, pa.array(keys[order].view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(needs[order].astype(np.int8)))],
+                ["doc", "n_grams", "digest_1", "digest_2", "keys", "needs"])
 
     return docs.mapInArrow(make, "doc bigint, n_grams bigint, digest_1 bigint, digest_2 bigint, "
-                                 "keys array<bigint>")
+                                 "keys array<bigint>, needs array<tinyint>")
 
 
-def _first_of_runs(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by key: whether each row is its key's first, and the
-    document of that first row."""
-    new = np.concatenate(([True], keys[1:] != keys[:-1]))
-    return new, docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+_MEETING = pa.schema([("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
+                      ("need", pa.int8())])
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys: the first row and the number of rows of each row's key."""
+    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    size = np.diff(np.append(new, len(keys)))
+    return np.repeat(new, size), np.repeat(size, size)
+
+
+def _tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tie all sets of each key with more than ``PAIRED`` of them to its first
+    one: the distinct ties (2 rows), and for each row its key's first row and
+    whether it is tied."""
+    first, size = _runs(keys)
+    tied = (size > PAIRED) & (first != np.arange(len(keys)))
+    return np.unique(np.stack((ids[first[tied]], ids[tied])), axis=1), first, tied
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """Edges (src, dst) that connect all documents with a common fragment.
+    """Edges (src, dst) between set digests that connect all similar sets.
 
-    Each task first connects its own documents and sends one of them for each
-    key, so a fragment that very many documents share stays small."""
+    Each task first ties its own sets where very many share a fragment and sends
+    one of them on, so a fragment that a large part of all sets has stays small."""
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ties(pairs: np.ndarray) -> pa.RecordBatch:
+        n = pairs.shape[1]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(pairs[0] ^ (pairs[1] >> 1)), pa.array(pairs[0]), pa.array(pairs[1]),
+             pa.array(np.zeros(n, np.int8))], schema=_MEETING)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("keys")
             keys = lists.flatten().to_numpy(zero_copy_only=False)
-            docs = np.repeat(batch.column("doc").to_numpy(zero_copy_only=False),
-                             lists.value_lengths().to_numpy(zero_copy_only=False))
-            order = np.lexsort((docs, keys))
-            keys, docs = keys[order], docs[order]
+            needs = batch.column("needs").flatten().to_numpy(zero_copy_only=False)
+            ids = np.repeat(batch.column("digest_1").to_numpy(zero_copy_only=False),
+                            lists.value_lengths().to_numpy(zero_copy_only=False))
+            order = np.lexsort((ids, keys))
+            keys, ids, needs = keys[order], ids[order], needs[order]
+            once = np.ones(len(keys), bool)  # copies have equal digests
+            once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+            keys, ids, needs = keys[once], ids[once], needs[once]
             if len(keys):
-                new, head = _first_of_runs(keys, docs)
-                pairs = np.unique(np.stack((head[~new], docs[~new])), axis=1)
+                pairs, _, tied = _tie(keys, ids)
+                left = ~tied
+                yield ties(pairs)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new]), pa.array(docs[new]), pa.nulls(int(new.sum()), pa.int64())],
-                    ["key", "doc", "other"])
+                    [pa.array(keys[left]), pa.array(ids[left]), pa.nulls(int(left.sum()), pa.int64()),
+                     pa.array(needs[left])], schema=_MEETING)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[np.ndarray] | None = None
+        for batch in _with_end(batches):
+            if batch is None:
+                keys, ids, needs = kept or [np.zeros(0, np.int64)] * 3
+                whole = len(keys)
+            else:
+                yield batch.filter(batch.column("b").is_valid())
+                batch = batch.filter(batch.column("b").is_null())
+                new = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "a", "need")]
+                keys, ids, needs = ([np.concatenate(x) for x in zip(kept, new)] if kept else new)
+                # The last key may go on in the next batch.
+                whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+                kept = [keys[whole:], ids[whole:], needs[whole:]]
+            keys, ids, needs = keys[:whole], ids[:whole], needs[:whole]
+            if not whole:
+                continue
+            once = np.ones(whole, bool)
+            once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+            keys, ids, needs = keys[once], ids[once], needs[once]
+            pairs, _, _ = _tie(keys, ids)
+            yield ties(pairs)
+            few = _runs(keys)[1]
+            few = (few > 1) & (few <= PAIRED)
+            keys, ids, needs = keys[few], ids[few], needs[few]
+            for step in range(1, min(PAIRED, len(keys))):
+                at = np.flatnonzero(keys[step:] == keys[:-step])
+                if not len(at):
+                    break
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs[0] ^ (pairs[1] << 20)), pa.array(pairs[0]), pa.array(pairs[1])],
-                    ["key", "doc", "other"])
+                    [pa.array(keys[at]), pa.array(ids[at]), pa.array(ids[at + step]),
+                     pa.array(np.maximum(needs[at], needs[at + step]))], schema=_MEETING)
+
+    columns = "key bigint, a bigint, b bigint, need tinyint"
+    return (sets.select("digest_1", "keys", "needs").mapInArrow(spread, columns)
+            .repartition("key").sortWithinPartitions("key", "a")
+            .mapInArrow(meet, columns)
+            .groupBy(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("common"), F.min("need").alias("need"))
+            .where("common >= need").select("src", "dst"))
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_doc = None, None
-        for batch in batches:
-            given = batch.filter(batch.column("other").is_valid())
-            yield pa.RecordBatch.from_arrays([given.column("doc"), given.column("other")],
-                                             ["src", "dst"])
-            found = batch.filter(batch.column("other").is_null())
-            keys = found.column("key").to_numpy(zero_copy_only=False)
-            docs = found.column("doc").to_numpy(zero_copy_only=False)
-            if last_key is not None:
-                keys, docs = np.append(last_key, keys), np.append(last_doc, docs)
-            if len(keys):
-                new, head = _first_of_runs(keys, docs)
-                last_key, last_doc = keys[-1:], head[-1:]
-                pairs = np.unique(np.stack((head[~new], docs[~new])), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
-                                                 ["src", "dst"])
 
-    return (sets.select("doc", "keys")
-            .mapInArrow(combine, "key bigint, doc bigint, other bigint")
-            .repartition("key").sortWithinPartitions("key", "doc")
-            .mapInArrow(connect, "src bigint, dst bigint")
-            .where("src != dst").distinct())
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from batches
+    yield None
 
 
 def overlaps(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -286,21 +337,18 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
                        F.col(text_col).cast("string").alias("text")).where("doc IS NOT NULL")
     sets = written(_sets(docs, words, percent), "sets", compression="uncompressed")
     set_key = ["n_grams", "digest_1", "digest_2"]
-    classes = (sets.where("n_grams > 0").groupBy(*set_key)
-               .agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("copies")))
+    classes = written(sets.where("n_grams > 0").groupBy(*set_key)
+                      .agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("copies")),
+                      "classes")
     plain = sets.select("doc", *set_key)
     # Documents without n-grams are classes of their own.
     heads = written(plain.join(classes, set_key, "left").select(
         "doc", "n_grams", F.coalesce("head", "doc").alias("head"),
         F.coalesce("copies", F.lit(1)).alias("copies")), "heads")
-    met = _meetings(sets)
-    as_head = heads.select(F.col("doc").alias("id"), "head")
-    met = (met.join(as_head.withColumnsRenamed({"id": "src", "head": "a"}), "src")
-           .join(as_head.withColumnsRenamed({"id": "dst", "head": "b"}), "dst")
-           .where("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
-    clusters = min_label_components(written(met, "meetings"))
-    members = (clusters.select(F.col("node").alias("doc"), F.col("label").alias("cluster"))
-               .join(heads.select("doc", "n_grams", "copies"), "doc"))
+    clusters = min_label_components(written(_meetings(sets), "meetings"))
+    members = (clusters.select(F.col("node").alias("digest_1"), F.col("label").alias("cluster"))
+               .join(classes, "digest_1")
+               .select(F.col("head").alias("doc"), "cluster", "n_grams", "copies"))
     links = written(_links(_tasks(written(members, "members")).join(docs, "doc"),
                            words, percent), "links")
     parts = min_label_components(links.where("doc != least").select(
