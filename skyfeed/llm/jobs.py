@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfeed.llm import jaccard_join, packing, token_store
+from skyfeed.llm import jaccard_join, packing, quality_ranking, quality_rules, token_store
 from skyfeed.llm.bpe import tokenizer_path
 from skyfeed.llm.tables import read
 from skyfeed.session import new_run_dir
@@ -35,3 +35,20 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link documents that share 85 hundredths of their four-word n-grams."""
     return jaccard_join.jaccard_components(read(spark, tables_dir, "documents"), 4, 85)
+
+
+def filter_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of all documents and whether the quality rules keep them."""
+    docs = read(spark, tables_dir, "documents")
+    rules = quality_rules.learn_quality_rules(docs, read(spark, tables_dir, "labels"))
+    return quality_rules.apply_quality_rules(docs, rules).select(
+        "doc_id", *[f"stats.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                           "n_repeat_words")], "base_failed", "kept", "rule")
+
+
+def rank_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from labelled pairs."""
+    docs = read(spark, tables_dir, "documents")
+    ranking = quality_ranking.learn_ranking(docs, read(spark, tables_dir, "labels"))
+    return quality_ranking.score_documents(docs.select("doc_id", "text"), ranking).select(
+        "doc_id", quality_ranking.held_out("doc_id").alias("held_out"), "score", "predicted")
