@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfeed.llm.blocks import deal
 from skyfeed.llm.tables import written
 from skyfeed.llm.text import mix, slices, span_hashes, text_bytes, word_spans
 from skyfeed.operators.graph import min_label_components
@@ -301,27 +302,6 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.groupBy("task").applyInArrow(compare, "doc bigint, least bigint, links bigint")
 
 
-def _tasks(clusters: DataFrame) -> DataFrame:
-    """Deal the members of clusters (cluster, doc, n_grams, copies) to tasks of
-    bounded size.  Small clusters share a task; a large one is cut into parts
-    and every two parts meet in a task of their own."""
-    weight = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_grams") / BLOCK_GRAMS)
-    sizes = written(clusters.groupBy("cluster").agg(weight.alias("weight")), "cluster_sizes")
-    small = sizes.where("weight <= 1").agg(F.sum("weight")).first()[0] or 0.0
-    parts = F.ceil("weight").cast("int")
-    return (clusters.join(sizes, "cluster")
-            .withColumn("parts", parts)
-            .withColumn("part", F.pmod(F.xxhash64("doc"), "parts").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-            .withColumn("task", F.when(
-                F.col("parts") == 1,
-                F.struct(F.pmod(F.xxhash64("cluster"), F.lit(int(2 * small) + 1)).alias("key"),
-                         F.lit(-1).alias("low"), F.lit(-1).alias("high")))
-                .otherwise(F.struct(F.col("cluster").alias("key"), "low", "high")))
-            .drop("weight", "parts", "other"))
-
-
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose sets of lower-cased ``words``-grams have a Jaccard
@@ -349,8 +329,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     members = (clusters.select(F.col("node").alias("digest_1"), F.col("label").alias("cluster"))
                .join(classes, "digest_1")
                .select(F.col("head").alias("doc"), "cluster", "n_grams", "copies"))
-    links = written(_links(_tasks(written(members, "members")).join(docs, "doc"),
-                           words, percent), "links")
+    links = written(_links(deal(written(members, "members"), F.greatest(
+        F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_grams") / BLOCK_GRAMS)).join(docs, "doc"),
+        words, percent), "links")
     parts = min_label_components(links.where("doc != least").select(
         F.col("doc").alias("src"), F.col("least").alias("dst")))
     counts = links.groupBy(F.col("doc").alias("head")).agg(F.sum("links").alias("links"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfeed.llm import jaccard_join, packing, quality_ranking, quality_rules, token_store
+from skyfeed.llm import (
+    html_text, jaccard_join, license_scan, packing, piece_encoding, quality_ranking,
+    quality_rules, token_counts, token_store, vector_dedup)
 from skyfeed.llm.bpe import tokenizer_path
 from skyfeed.llm.tables import read
 from skyfeed.session import new_run_dir
@@ -52,3 +54,32 @@ def rank_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranking = quality_ranking.learn_ranking(docs, read(spark, tables_dir, "labels"))
     return quality_ranking.score_documents(docs.select("doc_id", "text"), ranking).select(
         "doc_id", quality_ranking.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return vector_dedup.near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", "n_chars")
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram model."""
+    return token_counts.count_tokens(read(spark, tables_dir, "documents").select("doc_id", "text"),
+                                     tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, decoded again as a check."""
+    return piece_encoding.encoding_digests(read(spark, tables_dir, "documents"),
+                                           tokenizer_path("piece_bpe_32k.model"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices found in every document."""
+    return license_scan.scan_licenses(read(spark, tables_dir, "documents")).select(
+        "doc_id", "licenses")

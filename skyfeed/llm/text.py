@@ -90,15 +90,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+class SpanHashes:
+    """64-bit hashes of any byte spans of one buffer, each in constant time."""
+
+    def __init__(self, data: np.ndarray, fold_case: bool = False):
+        powers, self.inverse = _power_tables(len(data) + 1)
+        keys = (_FOLDED_KEYS if fold_case else _BYTE_KEYS)[data]
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(keys * powers[:len(data)], out=self.sums[1:], dtype=np.uint64)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+                   + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
     """64-bit hashes of byte spans; ``fold_case`` takes A-Z as a-z."""
-    powers, inverse = _power_tables(len(data) + 1)
-    keys = (_FOLDED_KEYS if fold_case else _BYTE_KEYS)[data]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(keys * powers[:len(data)], out=sums[1:], dtype=np.uint64)
-    return mix((sums[ends] - sums[starts]) * inverse[starts]
-               + (ends - starts).astype(np.uint64))
+    return SpanHashes(data, fold_case).of(starts, ends)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
