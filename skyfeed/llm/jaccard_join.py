@@ -14,6 +14,7 @@ Documents with equal sets are one class from the start, so copies cost nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from skyfeed.llm.tables import written
 from skyfeed.llm.text import mix, slices, span_hashes, text_bytes, word_spans
 from skyfeed.operators.graph import min_label_components
 
-#: Sets with a common fragment that are paired with each other; where more have
-#: it, they are all tied to one of them.
+#: Sets with a common fragment that are paired with each other.  Where more have
+#: it the fragment is hot, and they are tied to one of them instead.
 PAIRED = 16
 #: Documents, and n-grams, that one task compares with each other.
 BLOCK_DOCS, BLOCK_GRAMS = 1500, 1_500_000
@@ -137,36 +138,44 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 _MEETING = pa.schema([("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
-                      ("need", pa.int8())])
+                      ("need", pa.int8()), ("hot", pa.int32())])
 
 
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted keys: the first row and the number of rows of each row's key."""
-    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    size = np.diff(np.append(new, len(keys)))
-    return np.repeat(new, size), np.repeat(size, size)
+def _first_of_set(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For rows sorted by key and id, whether each is the first of its kind."""
+    return np.concatenate(([True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])))
 
 
-def _tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tie all sets of each key with more than ``PAIRED`` of them to its first
-    one: the distinct ties (2 rows), and for each row its key's first row and
-    whether it is tied."""
-    first, size = _runs(keys)
-    tied = (size > PAIRED) & (first != np.arange(len(keys)))
-    return np.unique(np.stack((ids[first[tied]], ids[tied])), axis=1), first, tied
+def _split_hot(keys: np.ndarray, ids: np.ndarray, needs: np.ndarray, marked: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """For sorted rows: which are the first of their key, which have a hot key
+    (one with more than ``PAIRED`` sets or a marked row), and ties from the first
+    set of each hot key to all of them with the number of such keys."""
+    new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    size = np.diff(np.append(new, len(keys)))
+    hot = np.repeat((size > PAIRED) | np.logical_or.reduceat(marked, new), size)
+    head = ids[np.repeat(new, size)]
+    ties, of, count = np.unique(np.stack((head[hot], ids[hot])), axis=1,
+                                return_inverse=True, return_counts=True)
+    least = np.full(ties.shape[1], 127, np.int8)
+    np.minimum.at(least, of.reshape(-1), needs[hot])
+    first = np.zeros(len(keys), bool)
+    first[new] = True
+    return first, hot, pa.RecordBatch.from_arrays(
+        [pa.array(ties[0] ^ (ties[1] >> 1)), pa.array(ties[0]), pa.array(ties[1]), pa.array(least),
+         pa.array(count.astype(np.int32))], schema=_MEETING)
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
     """Edges (src, dst) between set digests that connect all similar sets.
 
-    Each task first ties its own sets where very many share a fragment and sends
-    one of them on, so a fragment that a large part of all sets has stays small."""
+    Two similar sets have ``need`` fragments in common at least.  If fewer of a
+    set's fragments are hot, its similar sets are found by the others, and its
+    ties do not count.  So a passage that very many documents share ties only
+    documents that hold little else.
 
-    def ties(pairs: np.ndarray) -> pa.RecordBatch:
-        n = pairs.shape[1]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(pairs[0] ^ (pairs[1] >> 1)), pa.array(pairs[0]), pa.array(pairs[1]),
-             pa.array(np.zeros(n, np.int8))], schema=_MEETING)
+    Each task first ties its own sets where a fragment is hot and sends one of
+    them on, so a fragment that a large part of all sets has stays small."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,59 +184,66 @@ def _meetings(sets: DataFrame) -> DataFrame:
             needs = batch.column("needs").flatten().to_numpy(zero_copy_only=False)
             ids = np.repeat(batch.column("digest_1").to_numpy(zero_copy_only=False),
                             lists.value_lengths().to_numpy(zero_copy_only=False))
+            if not len(keys):
+                continue
             order = np.lexsort((ids, keys))
+            order = order[_first_of_set(keys[order], ids[order])]  # copies have equal digests
             keys, ids, needs = keys[order], ids[order], needs[order]
-            once = np.ones(len(keys), bool)  # copies have equal digests
-            once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-            keys, ids, needs = keys[once], ids[once], needs[once]
-            if len(keys):
-                pairs, _, tied = _tie(keys, ids)
-                left = ~tied
-                yield ties(pairs)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[left]), pa.array(ids[left]), pa.nulls(int(left.sum()), pa.int64()),
-                     pa.array(needs[left])], schema=_MEETING)
+            first, hot, ties = _split_hot(keys, ids, needs, np.zeros(len(keys), bool))
+            yield ties
+            left = first | ~hot
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[left]), pa.array(ids[left]), pa.nulls(int(left.sum()), pa.int64()),
+                 pa.array(needs[left]), pa.array(-hot[left].astype(np.int32))], schema=_MEETING)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] | None = None
         for batch in _with_end(batches):
             if batch is None:
-                keys, ids, needs = kept or [np.zeros(0, np.int64)] * 3
-                whole = len(keys)
+                rows = kept or [np.zeros(0, np.int64)] * 4
             else:
                 yield batch.filter(batch.column("b").is_valid())
                 batch = batch.filter(batch.column("b").is_null())
-                new = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "a", "need")]
-                keys, ids, needs = ([np.concatenate(x) for x in zip(kept, new)] if kept else new)
+                rows = [batch.column(c).to_numpy(zero_copy_only=False)
+                        for c in ("key", "a", "need", "hot")]
+                if kept:
+                    rows = [np.concatenate(x) for x in zip(kept, rows)]
                 # The last key may go on in the next batch.
-                whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-                kept = [keys[whole:], ids[whole:], needs[whole:]]
-            keys, ids, needs = keys[:whole], ids[:whole], needs[:whole]
-            if not whole:
+                whole = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+                kept, rows = [x[whole:] for x in rows], [x[:whole] for x in rows]
+            if not len(rows[0]):
                 continue
-            once = np.ones(whole, bool)
-            once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
-            keys, ids, needs = keys[once], ids[once], needs[once]
-            pairs, _, _ = _tie(keys, ids)
-            yield ties(pairs)
-            few = _runs(keys)[1]
-            few = (few > 1) & (few <= PAIRED)
-            keys, ids, needs = keys[few], ids[few], needs[few]
+            # Rows of one set differ in their marks at most; a marked one comes first.
+            once = _first_of_set(rows[0], rows[1])
+            keys, ids, needs, marks = (x[once] for x in rows)
+            _, hot, ties = _split_hot(keys, ids, needs, marks < 0)
+            yield ties
+            keys, ids, needs = keys[~hot], ids[~hot], needs[~hot]
             for step in range(1, min(PAIRED, len(keys))):
                 at = np.flatnonzero(keys[step:] == keys[:-step])
                 if not len(at):
                     break
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[at]), pa.array(ids[at]), pa.array(ids[at + step]),
-                     pa.array(np.maximum(needs[at], needs[at + step]))], schema=_MEETING)
-
-    columns = "key bigint, a bigint, b bigint, need tinyint"
-    return (sets.select("digest_1", "keys", "needs").mapInArrow(spread, columns)
-            .repartition("key").sortWithinPartitions("key", "a")
-            .mapInArrow(meet, columns)
-            .groupBy(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("common"), F.min("need").alias("need"))
-            .where("common >= need").select("src", "dst"))
+                     pa.array(np.maximum(needs[at], needs[at + step])),
+                     pa.array(np.zeros(len(at), np.int32))], schema=_MEETING)
+
+    columns = "key bigint, a bigint, b bigint, need tinyint, hot int"
+    met = written(sets.select("digest_1", "keys", "needs").mapInArrow(spread, columns)
+                  .repartition("key").sortWithinPartitions("key", "a", "hot")
+                  .mapInArrow(meet, columns)
+                  .groupBy("a", "b", (F.col("hot") > 0).alias("tie"))
+                  .agg(F.count(F.lit(1)).alias("common"), F.min("need").alias("need"),
+                       F.sum("hot").alias("hot")), "met")
+    ties, pairs = met.where("tie"), met.where("NOT tie")
+    heat = written(ties.groupBy("b").agg(F.sum("hot").alias("heat"), F.min("need").alias("least")),
+                   "heat")
+    tied = ties.where("a != b").join(heat.where("heat >= least"), "b").select("a", "b")
+    few = (pairs.where("common < need").join(heat.select("b", F.col("heat").alias("heat_b")), "b")
+           .join(heat.select(F.col("b").alias("a"), F.col("heat").alias("heat_a")), "a")
+           .where(F.col("common") >= F.col("need") - F.least("heat_a", "heat_b")).select("a", "b"))
+    return (tied.unionByName(few).unionByName(pairs.where("common >= need").select("a", "b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -274,7 +290,7 @@ def _components(linked: np.ndarray) -> np.ndarray:
 
 def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the documents of each task (columns task, cluster, low, high,
-    part, doc, copies, text): for each document the documents it links with,
+    part, doc, copies, ends, text): for each document the documents it links with,
     copies included, and the least one of its component there."""
 
     def compare(table: pa.Table) -> pa.Table:
@@ -285,6 +301,7 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
         grams, bounds = ngram_sets(table.column("text"), words)
         docs, copies = table.column("doc").to_numpy(), table.column("copies").to_numpy()
         part, low, high = (table.column(c).to_numpy() for c in ("part", "low", "high"))
+        ends = table.column("ends").to_numpy(zero_copy_only=False)
         least, links = docs.copy(), np.zeros(len(docs), np.int64)
         edges = np.flatnonzero(np.concatenate(([True], cluster[1:] != cluster[:-1], [True])))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -293,6 +310,7 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
             sizes = np.diff(own)
             linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
             np.fill_diagonal(linked, False)
+            linked &= ends[a:b, None] | ends[None, a:b]
             if low[a] != high[a]:  # pairs within a part belong to another task
                 linked &= part[a:b, None] != part[None, a:b]
             links[a:b] = linked @ copies[a:b]
@@ -329,6 +347,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     members = (clusters.select(F.col("node").alias("digest_1"), F.col("label").alias("cluster"))
                .join(classes, "digest_1")
                .select(F.col("head").alias("doc"), "cluster", "n_grams", "copies"))
+    # Similar sets have similar sizes: a cluster is cut into windows of two size
+    # classes each, and a pair counts in the window that ends with its larger class.
+    size_class = F.floor(F.ln("n_grams") / (1.001 * math.log(100 / percent)))
+    members = (members.withColumn("class", size_class)
+               .withColumn("window", F.explode(F.array(F.col("class"), F.col("class") + 1)))
+               .select("doc", F.xxhash64("cluster", "window").alias("cluster"), "n_grams", "copies",
+                       (F.col("class") == F.col("window")).alias("ends")))
     links = written(_links(deal(written(members, "members"), F.greatest(
         F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_grams") / BLOCK_GRAMS)).join(docs, "doc"),
         words, percent), "links")
