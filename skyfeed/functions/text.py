@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 FEED_SEPARATOR = r'[\x00-\x21\x23-\x2C/\x3A-\x40\x5B-\x60\x7B-\x{10FFFF}]+'
 
 # A finite decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional minus sign followed by digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def feed_tokens(line: Column | str) -> Column:

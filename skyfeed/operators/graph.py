@@ -7,6 +7,8 @@ plans stay small and a lost executor recomputes one iteration, not all.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def min_label_components(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 300, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """PageRank over the distinct unweighted edges ``(src, dst)``: the fixed
     point of r(v) = (1 - d) / N + d * (sum over u -> v of r(u) / out(u)
     + sum over nodes u without out-edges of r(u) / N).  Iterates until the
@@ -105,7 +107,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     weighted = _cut(e.join(out_deg, e.src == out_deg.node)
                     .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")))
     ranks = _cut(degrees.select("node", "out_degree", F.lit(1.0 / n).alias("rank")))
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         # Rank held by nodes without out-edges: one number per round, so the
         # next round's plan refers to this round's ranks only once.
         dangling = F.lit(ranks.where(F.col("out_degree") == 0).agg(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyfeed.functions.time import hour_floor_ms, interval_end_ms
 from skyfeed.operators import feed as feed_ops
 from skyfeed.operators.aggregate import latest_per_key
+from skyfeed.session import new_run_dir
+from skyfeed.sources.sinks import write_table
 from skyfeed.sources.tables import read_table
 
 # Line labels and reports in DuckDB SQL, over a view named feed_lines.
@@ -211,5 +213,9 @@ def key_case_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct line that yields no report, with status and raw text."""
-    return feed_ops.rejected_lines(_lines(spark, tables_dir))
+    """Every distinct line that yields no report, with status and raw text,
+    written to a quarantine table and read back."""
+    rejected = feed_ops.rejected_lines(_lines(spark, tables_dir))
+    path = new_run_dir(spark, "rejected_lines")
+    write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)

@@ -88,17 +88,6 @@ def labelled_reports(lines: DataFrame) -> DataFrame:
             .dropDuplicates(["poll_id", "line_no"]))
 
 
-def producer_outputs(lines: DataFrame, topic: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The producer's three outputs from landed lines: messages (one per ok
-    line), rejected lines with their status, and line counts per status."""
-    labelled = feed_ops.labelled_distinct_lines(lines, keep_line=True)
-    messages = msg.encode_messages(feed_ops.extract_reports(lines), topic)
-    rejected = labelled.where(F.col("status") != "ok").select(
-        *feed_ops.ORDERING, "status", "line")
-    status_counts = labelled.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    return messages, rejected, status_counts
-
-
 def snapshot_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
                       out_dir: str | None = None,
                       kafka_servers: str | None = None) -> DataFrame:
@@ -122,5 +111,6 @@ def snapshot_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT
                 os.path.join(out, "status_counts"))
     if kafka_servers:
         publish_kafka(messages, kafka_servers)
-    written = spark.read.parquet(os.path.join(out, "messages"))
+    # The declared schema holds when no line is ok and keeps topic names text.
+    written = spark.read.schema(messages.schema).parquet(os.path.join(out, "messages"))
     return written.select("topic", "key", "value", "poll_id", "line_no", "arrival_ms")

@@ -1,30 +1,36 @@
 """Landed snapshot files as numbered feed lines.
 
 A poller lands each fetched snapshot as one text file.  Reading a file whole
-gives exact 0-based line numbers (a line ends at a line feed; a carriage
-return stays part of its line, and one final line feed does not start an
-empty line).  Each file is read by one task, so parallelism comes from the
+gives exact 0-based line numbers (a line ends at a line feed, a carriage
+return, or both in this order; what follows the last ending is a line only if
+it is not empty).  Each file is read by one task, so parallelism comes from the
 number of snapshots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # File names end in _<poll id>.<extension>, e.g. full_1773446786857_1099511627778.js
 POLL_ID_PATTERN = r"_([0-9]+)\.[A-Za-z0-9]+$"
 
 
+def lines_of(body: Column) -> Column:
+    """The lines of a file's whole text."""
+    parts = F.split(body, "\r\n|\r|\n", -1)
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1)
+                  ).otherwise(parts)
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
     """From ``(value, file_name, modified)`` rows of whole files to
     feed_lines: poll_id from the file name, arrival_ms from the file's
     modification time, line_no from the position in the file."""
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
     return files.select(
         F.regexp_extract("file_name", POLL_ID_PATTERN, 1).cast("bigint").alias("poll_id"),
         F.unix_millis("modified").alias("arrival_ms"),
-        F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line")).select(
+        F.posexplode(lines_of(F.col("value"))).alias("line_no", "line")).select(
         "poll_id", F.col("line_no").cast("bigint").alias("line_no"), "arrival_ms", "line")
 
 

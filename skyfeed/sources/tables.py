@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
     # Keys asked for by the dashboard and other clients.
     "lookup_requests": _schema(("request_id", _L), ("requested_at", _TS), ("key", _S),
                                ("client", _S)),
+    # Whole snapshot files as they landed.
+    "landed_snapshots": _schema(("poll_id", _L), ("landed_at", _TS), ("body", _S)),
     # Per-model partial counts logged by a streaming run.
     "model_count_log": _schema(("batch_id", _L), ("batch_ms", _L),
                                ("aircraft_model", _S), ("n", _L)),

@@ -115,18 +115,22 @@ def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def compact_state(spark: SparkSession, out_dir: str) -> int | None:
-    """Fold every per-batch state written so far into one snapshot, stored as
+    """Fold the per-batch states into one snapshot, stored as
     ``state_snapshots/batch_id=<last batch folded>``, so readers merge one
-    snapshot and the batches after it.  Safe to run while the stream runs:
-    it only adds a folder, and a batch replayed later is newer than it.
+    snapshot and the batches after it.  The newest batch is left out, as it may
+    be half written and may be written again; a batch starts only after the one
+    before it was committed, so all others are complete.
     Returns the last batch folded, or None when there is nothing to fold."""
     parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
-    last = parts.agg(F.max("batch_id")).first()[0]
+    newest = parts.agg(F.max("batch_id")).first()[0]
+    last = parts.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
     # Only batches up to `last` are folded, even if more land meanwhile.
     snaps = _snapshots(spark, out_dir)
     upto = snaps.agg(F.max("batch_id")).first()[0]
+    if upto is not None and upto >= last:
+        return upto
     base = parts.where(F.col("batch_id") <= F.lit(last))
     if upto is not None:
         base = base.where(F.col("batch_id") > F.lit(upto)).unionByName(

@@ -25,7 +25,7 @@ def test_snapshot_files_give_back_the_lines(spark, tmp_path, small_dir):
         n = max(lines) + 1
         # A made-up snapshot body: the table's lines, blanks where lines are absent.
         body = [lines.get(i, "") for i in range(n)]
-        if any("\n" in b for b in body):
+        if any("\n" in b or "\r" in b for b in body):
             continue
         (folder / f"full_0_{poll}.js").write_text("\n".join(body) + "\n", newline="")
         expected += [(poll, i, body[i]) for i in range(n)]
@@ -33,10 +33,10 @@ def test_snapshot_files_give_back_the_lines(spark, tmp_path, small_dir):
     assert_rows([tuple(r) for r in got.collect()], expected)
 
 
-def test_carriage_return_stays_in_its_line(spark, tmp_path):
+def test_carriage_returns_end_lines(spark, tmp_path):
     (tmp_path / "full_1_42.js").write_text("head\nab\r\n\nlast", newline="")
     got = sorted((r.line_no, r.line) for r in read_snapshot_files(spark, str(tmp_path)).collect())
-    assert got == [(0, "head"), (1, "ab\r"), (2, ""), (3, "last")]
+    assert got == [(0, "head"), (1, "ab"), (2, ""), (3, "last")]
 
 
 class _FileStore:
@@ -109,3 +109,33 @@ def test_streamed_snapshot_files_feed_the_producer(spark, tmp_path, small_dir):
         "key", "value", "poll_id", "line_no")
     assert got.count() > 0
     assert_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_blank_last_line_of_a_snapshot_file_stays(spark, tmp_path):
+    (tmp_path / "full_1_42.js").write_text("head\na\n\n", newline="")
+    got = [(r.line_no, r.line) for r in read_snapshot_files(spark, str(tmp_path)).collect()]
+    assert sorted(got) == [(0, "head"), (1, "a"), (2, "")]
+
+
+def test_landed_snapshots_are_read_whole(spark, odd_dir):
+    import re
+
+    from skyfeed.plans.polls import raw_snapshot_scan
+    from skyfeed.sources.tables import read_table
+
+    want = []
+    for row in read_table(spark, odd_dir, "landed_snapshots").collect():
+        lines = re.split("\r\n|\r|\n", row.body)
+        want += [(row.poll_id, k, line) for k, line in enumerate(lines if lines[-1] else lines[:-1])]
+    got = raw_snapshot_scan(spark, odd_dir).select("poll_id", "line_no", "line").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_numbers_end_with_the_text(spark):
+    from pyspark.sql import functions as F
+
+    from skyfeed.functions.text import decimal_or_null, integer_or_null
+
+    row = spark.createDataFrame([("12.5\n", "7\n", "12.5")], "a string, b string, c string").select(
+        decimal_or_null(F.col("a")), integer_or_null(F.col("b")), decimal_or_null(F.col("c"))).first()
+    assert tuple(row) == (None, None, 12.5)
