@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   values: Sequence[str], count_as: str | None = None) -> DataFrame:
+                   values: Sequence[str], count_as: str | None = None,
+                   total: str | None = None) -> DataFrame:
     """One row per key, taken whole from the row with the greatest ``order``
     tuple, so fields of different rows never mix (last write wins).
 
     The winner is the maximum of one struct whose leading fields are the
-    ordering columns.  ``count_as`` adds the number of rows of the key."""
+    ordering columns.  ``count_as`` adds the number of rows of the key, and
+    ``total`` the sum of that column over them."""
     winner = F.max(F.struct(*[F.col(c) for c in (*order, *values)])).alias("_winner")
     aggs = [winner]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+    if total:
+        aggs.append(F.sum(total).alias(total))
     grouped = df.groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
     out += [F.col(f"_winner.{c}").alias(c) for c in (*values, *order)]
-    if count_as:
-        out.append(F.col(count_as))
+    out += [F.col(c) for c in (count_as, total) if c]
     return grouped.select(*out)
 
 

@@ -59,16 +59,20 @@ def decode(records: DataFrame) -> DataFrame:
     """Decode records (narrow, row by row) into the seven named fields and a
     status.  Columns: topic, partition, offset, timestamp, batch_ms, key,
     latitude ... destination, status."""
-    text = as_text(records)
+    timed = as_text(records).withColumn("batch_ms", interval_end_ms(epoch_ms(F.col("timestamp"))))
+    return unpack(timed, "topic", "partition", "offset", "timestamp", "batch_ms")
+
+
+def unpack(messages: DataFrame, *keep: str) -> DataFrame:
+    """Messages with key and value as text, unpacked into the seven fields and a
+    status, after the columns named in ``keep``."""
     slots = split_value(F.col("value"))
     status = (F.when(F.col("key").isNull(), F.lit("null_key"))
                .when(F.col("value").isNull(), F.lit("null_value"))
                .when((F.size(slots) < 7) | (F.get(slots, 6) == F.lit("")), F.lit("short"))
                .otherwise(F.lit("accepted")))
-    return text.select(
-        "topic", "partition", "offset", "timestamp",
-        interval_end_ms(epoch_ms(F.col("timestamp"))).alias("batch_ms"),
-        "key", *[F.get(slots, i).alias(name) for i, name in enumerate(VALUE_FIELDS)],
+    return messages.select(
+        *keep, "key", *[F.get(slots, i).alias(name) for i, name in enumerate(VALUE_FIELDS)],
         status.alias("status"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyfeed.functions.codec import VALUE_FIELDS
 from skyfeed.functions.text import decimal_or_null
+from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
 from skyfeed.operators.aggregate import latest_per_key, top_per_group
 from skyfeed.operators.messages import RECENCY
 
@@ -48,12 +49,12 @@ def _recency_desc() -> list[Column]:
     return [F.col(c).desc() for c in RECENCY]
 
 
-def most_recent(state: DataFrame, n: int = 8) -> DataFrame:
+def most_recent(state: DataFrame, n: int = 8, order: tuple[str, ...] = RECENCY) -> DataFrame:
     """The ``n`` most recently updated aircraft (fewer if there are fewer), in
     the view's columns; rank 1 is the oldest of them, ``n`` the newest."""
-    head = state.orderBy(*_recency_desc()).limit(n)
+    head = state.orderBy(*[F.col(c).desc() for c in order]).limit(n)
     # The window runs over at most n rows.
-    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*RECENCY)))
+    ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(*_view_columns(), "rank")
 
 
@@ -97,6 +98,39 @@ def lookup(requests: DataFrame, state: DataFrame, keep: tuple[str, ...] = ()) ->
                          *VIEW_COLUMNS[1:], *keep)
 
 
+def lookup_as_of(requests: DataFrame, messages: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Each request with the state its key had at ``requested_at``: the latest
+    message of exactly that key up to then, and its age.
+
+    Requests and messages of a key are ordered together in buckets of time, so
+    a busy key is spread over many tasks.  A request before its bucket's first
+    message takes the last message of the buckets before."""
+    message = F.struct(*RECENCY, *VALUE_FIELDS)
+    asked = requests.select("key", F.col("requested_at").alias("at"), "request_id",
+                            F.lit(None).cast(messages.select(message).schema[0].dataType)
+                            .alias("message"))
+    told = messages.select("key", F.col("timestamp").alias("at"),
+                           F.lit(None).cast("bigint").alias("request_id"), message.alias("message"))
+    events = asked.unionByName(told).withColumn("bucket", floor_ms(epoch_ms(F.col("at")), bucket_ms))
+    # A message at the very time of a request still counts for it.
+    within = Window.partitionBy("key", "bucket").orderBy(
+        "at", F.col("request_id").isNotNull(), "message").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (events.withColumn("message", F.last("message", ignorenulls=True).over(within))
+               .where(F.col("request_id").isNotNull()))
+    before = Window.partitionBy("key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (events.groupBy("key", "bucket").agg(F.max("message").alias("newest"))
+               .select("key", "bucket", F.last("newest", ignorenulls=True).over(before).alias("earlier")))
+    found = F.col("answer").isNotNull()
+    age = F.floor((F.unix_micros("requested_at") - F.unix_micros("answer.timestamp")) / 1000)
+    return (answers.join(earlier, ["key", "bucket"], "left")
+            .select("request_id", F.col("at").alias("requested_at"), "key",
+                    F.coalesce("message", "earlier").alias("answer"))
+            .select("request_id", "requested_at", "key", found.alias("found"),
+                    "answer.latitude", "answer.longitude", "answer.speed",
+                    F.col("answer.aircraft_model").alias("model"), "answer.origin",
+                    "answer.destination", age.alias("age_ms")))
+
+
 def scan_store(entries: DataFrame) -> DataFrame:
     """Aircraft hashes of a store dump, one state row per key.
 
@@ -159,6 +193,19 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.when(both, names).otherwise(empty).alias("changed_fields"))
 
 
+def compare_stored(state: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key of either side its fields as ``stored``, and in ``differing`` the
+    names of those that are not exactly the state's (all if one side lacks the
+    key)."""
+    expected = state.select("key", F.struct(*VALUE_FIELDS).alias("expected"))
+    actual = stored.select("key", F.struct(*VALUE_FIELDS).alias("actual"))
+    one_side = F.col("expected").isNull() | F.col("actual").isNull()
+    differing = F.array_compact(F.array(*[
+        F.when(one_side | ~F.col(f"expected.{c}").eqNullSafe(F.col(f"actual.{c}")), F.lit(c))
+        for c in VALUE_FIELDS]))
+    return expected.join(actual, "key", "full").select("key", "actual.*", differing.alias("differing"))
+
+
 def upsert(prior: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh state into prior state, the fresh row winning per key.
     Columns: key, seven fields, source (``topic`` or ``store``)."""

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfeed.operators import messages as msg
 from skyfeed.operators.aggregate import latest_per_key
 from skyfeed.operators.sequence import ordered_steps
+from skyfeed.session import new_run_dir
+from skyfeed.sources.sinks import read_or_empty, write_table
 from skyfeed.sources.tables import read_table
 
 # Offsets are grouped into blocks of this many for the per-partition scans, so
 # one busy partition is worked on by many tasks.
 OFFSET_BLOCK = 1_000_000
 TP = ["topic", "partition"]
+_COMMIT = ["group_id", *TP, "committed_offset", "committed_at"]
+_COMMIT_SCHEMA = ("group_id string, topic string, partition int, committed_offset bigint, "
+                  "committed_at timestamp")
 
 
 def positions(offsets: DataFrame) -> DataFrame:
@@ -66,19 +74,35 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_resume_from_offsets(spark: SparkSession, tables_dir: str,
-                                 group_id: str = "state-writer") -> DataFrame:
+                                 group_id: str = "state-writer",
+                                 out_dir: str | None = None) -> DataFrame:
     """The records a group has not consumed yet: from each partition's
     committed position, or from the start for partitions never committed, in
-    the topics the group follows."""
-    commits = read_table(spark, tables_dir, "consumer_offsets").where(
-        F.col("group_id") == group_id)
-    pos = positions(commits).select(*TP, "committed_offset")
+    the topics the group follows.
+
+    The records are written first and the new positions then committed below
+    ``out_dir``; a later run with the same folder goes on from there.  A run that
+    fails in between commits nothing, so its records are read again."""
+    out = out_dir or new_run_dir(spark, "consumer_resume_from_offsets")
+    commits = (read_table(spark, tables_dir, "consumer_offsets").select(*_COMMIT)
+               .unionByName(read_or_empty(spark, os.path.join(out, "commits"), _COMMIT_SCHEMA))
+               .where(F.col("group_id") == group_id))
+    pos = positions(commits).select(*TP, "committed_offset", "committed_at")
     followed = commits.select("topic").distinct()
-    records = msg.distinct_records(
-        read_table(spark, tables_dir, "topic_records").join(followed, "topic", "left_semi"))
-    j = records.join(pos, TP, "left")
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return msg.as_text(j.where(keep)).select(*TP, "offset", "key", "value", "timestamp")
+    unread = (read_table(spark, tables_dir, "topic_records").join(followed, "topic", "left_semi")
+              .join(pos, TP, "left").where(F.col("committed_offset").isNull()
+                                           | (F.col("offset") >= F.col("committed_offset"))))
+    path = os.path.join(out, "records", uuid.uuid4().hex)
+    texts = msg.as_text(msg.distinct_records(unread)).select(*TP, "offset", "key", "value", "timestamp")
+    write_table(texts, path)
+    written = spark.read.schema(texts.schema).parquet(path)
+    # Never older than the commit it replaces, whatever the clocks say.
+    now = F.greatest(F.current_timestamp(), F.col("committed_at"))
+    (written.groupBy(*TP).agg((F.max("offset") + 1).alias("next_offset")).join(pos, TP, "left")
+     .select(F.lit(group_id).alias("group_id"), *TP, F.col("next_offset").alias("committed_offset"),
+             now.alias("committed_at"))
+     .write.mode("append").parquet(os.path.join(out, "commits")))
+    return written
 
 
 def offset_resets(spark: SparkSession, tables_dir: str) -> DataFrame:

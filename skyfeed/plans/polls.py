@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
 from skyfeed.operators.sequence import ordered_steps
 from skyfeed.session import new_run_dir
-from skyfeed.sources.snapshot_files import lines_of
+from skyfeed.sources.snapshot_files import numbered_lines
 from skyfeed.sources.tables import read_table
 
 # Reference SQL (DuckDB) over views named like the tables.
@@ -163,7 +163,5 @@ def raw_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The writer ends each text with one line feed of its own.
     files = spark.read.schema("value string, poll_id bigint").text(path, wholetext=True).select(
         "poll_id", F.expr("left(value, length(value) - 1)").alias("body"))
-    return (files.join(landed.select("poll_id", epoch_ms("landed_at").alias("arrival_ms")), "poll_id")
-            .select("poll_id", "arrival_ms", F.posexplode(lines_of(F.col("body")))
-                    .alias("line_no", "line"))
-            .select("poll_id", F.col("line_no").cast("bigint").alias("line_no"), "arrival_ms", "line"))
+    return numbered_lines(files.join(
+        landed.select("poll_id", epoch_ms("landed_at").alias("arrival_ms")), "poll_id"))

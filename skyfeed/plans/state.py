@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from skyfeed.functions.time import epoch_ms
 from skyfeed.operators import messages as msg
 from skyfeed.operators import state as st
+from skyfeed.operators.compaction import fold_batches, read_snapshot
 from skyfeed.session import new_run_dir
 from skyfeed.sources.sinks import write_json_lines, write_table
-from skyfeed.sources.tables import read_table
+from skyfeed.sources.tables import SCHEMAS, read_table
 
 DEFAULT_TOPICS = "positions.live"
 
-# Reference SQL (DuckDB) over a view named store_entries.
+# Reference SQL (DuckDB) over views named like the tables.
+COMPACT_CONSUMER_STATE_SQL = """
+SELECT key, s.latitude, s.longitude, s.altitude, s.speed, s.aircraft_model, s.origin,
+       s.destination, s.message_at, s.batch_id, n_batches
+FROM (SELECT key, arg_max(r, (message_at, batch_id)) AS s, count(DISTINCT batch_id) AS n_batches
+      FROM state_batch_rows r JOIN consumer_batches b USING (batch_id)
+      WHERE b.committed_at IS NOT NULL GROUP BY key)
+"""
+
 STORE_STATE_SCAN_SQL = """
 SELECT key, max(value) FILTER (WHERE field = 'latitude') AS latitude,
        max(value) FILTER (WHERE field = 'longitude') AS longitude,
@@ -164,6 +173,26 @@ def state_hash_rows(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(os.path.join(out, "hash_rows")).select("key", "field", "value")
 
 
+def state_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup request answered with the state at the time it was asked."""
+    return st.lookup_as_of(read_table(spark, tables_dir, "lookup_requests"),
+                           accepted(spark, tables_dir))
+
+
+def state_hash_sink_roundtrip(spark: SparkSession, tables_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Write the state as store hashes, read them back as state rows, and name
+    the fields that do not come back as they were (none if all is well)."""
+    out = out_dir or new_run_dir(spark, "state_hash_sink_roundtrip")
+    write_table(topic_state(spark, tables_dir), os.path.join(out, "state"))
+    state = spark.read.parquet(os.path.join(out, "state"))
+    entries = st.hash_rows(state).withColumn("kind", F.lit("hash"))
+    write_table(entries.select("key", "kind", "field", "value"), os.path.join(out, "store_entries"))
+    stored = st.scan_store(spark.read.schema(SCHEMAS["store_entries"]).parquet(
+        os.path.join(out, "store_entries")))
+    return st.compare_stored(state, stored)
+
+
 def unmatched_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that found nothing, and the near match a trim and case fold finds."""
     state = topic_state(spark, tables_dir)
@@ -187,6 +216,17 @@ def store_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.validate_store(read_table(spark, tables_dir, "store_entries"))
 
 
+def compact_consumer_state(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Fold the state that committed micro-batches wrote into one snapshot, with
+    a report of the batches and their model counts; return the snapshot's state.
+    With the ``out_dir`` of an earlier run, only newly committed batches are read."""
+    out = out_dir or new_run_dir(spark, "compact_consumer_state")
+    fold_batches(*[read_table(spark, tables_dir, name) for name in (
+        "state_batch_rows", "consumer_batches", "model_count_log")], out)
+    return read_snapshot(spark, out)[0]
+
+
 def state_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the consumed state adds, drops or changes against the store dump."""
     return st.diff(store_state_scan(spark, tables_dir), topic_state(spark, tables_dir))

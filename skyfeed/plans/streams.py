@@ -15,6 +15,7 @@ from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
 from skyfeed.operators import state as st
 from skyfeed.plans.tracks import sessions
 from skyfeed.session import new_run_dir
+from skyfeed.sources.snapshot_files import numbered_lines
 from skyfeed.sources.tables import read_table_stream
 from skyfeed.streaming import jobs
 
@@ -29,6 +30,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "feed_lines")
 
 
+def _snapshot_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return numbered_lines(read_table_stream(spark, tables_dir, "landed_snapshots").select(
+        "poll_id", epoch_ms(F.col("landed_at")).alias("arrival_ms"), "body"))
+
+
 def _consume(spark: SparkSession, tables_dir: str, topics: str, name: str) -> str:
     out = new_run_dir(spark, name)
     jobs.consume_topic(_records(spark, tables_dir), out, topics).awaitTermination()
@@ -107,3 +113,18 @@ def snapshot_stream_to_topic(spark: SparkSession, tables_dir: str,
     out = new_run_dir(spark, "snapshot_stream_to_topic")
     jobs.produce_topic(_lines(spark, tables_dir), out, topic).awaitTermination()
     return jobs.read_messages(spark, out)
+
+
+def raw_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered lines of landed snapshots, each taken in whole as it lands."""
+    out = new_run_dir(spark, "raw_snapshot_stream")
+    jobs.land_lines(_snapshot_lines(spark, tables_dir), out).awaitTermination()
+    return jobs.read_lines(spark, out)
+
+
+def snapshots_to_live_state(spark: SparkSession, tables_dir: str, topic: str = LIVE) -> DataFrame:
+    """The whole run in one job: landed snapshots become messages, and these the
+    latest state (returned), model counts and the dashboard."""
+    out = new_run_dir(spark, "snapshots_to_live_state")
+    jobs.snapshots_to_state(_snapshot_lines(spark, tables_dir), out, topic).awaitTermination()
+    return jobs.read_live_state(spark, out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,16 +38,21 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
     write_table(df, batch_path(folder, batch_id), partition_by)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet folder, or no rows when it has not been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs below ``folder`` with a ``batch_id`` column;
     empty when nothing has been written yet."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(folder)
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    return read_or_empty(spark, folder, full)
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str,

@@ -23,15 +23,20 @@ def lines_of(body: Column) -> Column:
                   ).otherwise(parts)
 
 
+def numbered_lines(snapshots: DataFrame) -> DataFrame:
+    """From whole snapshots (poll_id, arrival_ms, body) to feed_lines."""
+    return snapshots.select("poll_id", "arrival_ms", F.posexplode(lines_of(F.col("body")))
+                            .alias("line_no", "line")).select(
+        "poll_id", F.col("line_no").cast("bigint").alias("line_no"), "arrival_ms", "line")
+
+
 def lines_of_files(files: DataFrame) -> DataFrame:
     """From ``(value, file_name, modified)`` rows of whole files to
     feed_lines: poll_id from the file name, arrival_ms from the file's
     modification time, line_no from the position in the file."""
-    return files.select(
+    return numbered_lines(files.select(
         F.regexp_extract("file_name", POLL_ID_PATTERN, 1).cast("bigint").alias("poll_id"),
-        F.unix_millis("modified").alias("arrival_ms"),
-        F.posexplode(lines_of(F.col("value"))).alias("line_no", "line")).select(
-        "poll_id", F.col("line_no").cast("bigint").alias("line_no"), "arrival_ms", "line")
+        F.unix_millis("modified").alias("arrival_ms"), F.col("value").alias("body")))
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

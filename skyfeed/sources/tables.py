@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyfeed.functions.codec import VALUE_FIELDS
 from skyfeed.functions.time import ntz_as_utc
 
 _S, _L, _I, _B = T.StringType(), T.LongType(), T.IntegerType(), T.BinaryType()
@@ -47,6 +48,11 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("client", _S)),
     # Whole snapshot files as they landed.
     "landed_snapshots": _schema(("poll_id", _L), ("landed_at", _TS), ("body", _S)),
+    # Micro-batches of a streaming run; committed_at is null until one is finished.
+    "consumer_batches": _schema(("batch_id", _L), ("started_at", _TS), ("committed_at", _TS)),
+    # Aircraft state written by each of those micro-batches.
+    "state_batch_rows": _schema(("batch_id", _L), ("key", _S), *[(c, _S) for c in VALUE_FIELDS],
+                                ("message_at", _TS)),
     # Per-model partial counts logged by a streaming run.
     "model_count_log": _schema(("batch_id", _L), ("batch_ms", _L),
                                ("aircraft_model", _S), ("n", _L)),

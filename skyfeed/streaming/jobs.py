@@ -91,9 +91,8 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
 
 
 def _merge_state(parts: DataFrame) -> DataFrame:
-    merged = latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS))
-    totals = parts.groupBy("key").agg(F.sum("n_messages").alias("n_messages"))
-    return merged.join(totals, "key")
+    return latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS),
+                          total="n_messages")
 
 
 def _snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -150,6 +149,28 @@ def read_counts(spark: SparkSession, out_dir: str, folder: str = "counts",
 
 # ---------------------------------------------------------------- dashboard
 
+def _table_before(spark: SparkSession, folder: str, batch_id: int,
+                  schema: T.StructType) -> DataFrame:
+    """The table that the last batch before ``batch_id`` wrote, or no rows."""
+    # Every batch writes the table, so the one before is normally at
+    # batch_id - 1; only after a gap are all earlier tables scanned.
+    before = read_batches(spark, batch_path(folder, batch_id - 1), schema).drop("batch_id")
+    if batch_id == 0 or before.inputFiles():
+        return before
+    earlier = read_batches(spark, folder, schema).where(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    return earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def _refreshed(fresh: DataFrame, folder: str, batch_id: int, schema: T.StructType,
+               order: tuple[str, ...], n: int) -> DataFrame:
+    """The ``n`` most recent aircraft among those shown before and ``fresh``."""
+    shown = _table_before(fresh.sparkSession, folder, batch_id, schema)
+    merged = latest_per_key(shown.unionByName(fresh.select(*schema.fieldNames())), ["key"],
+                            list(order), [*VALUE_FIELDS, "n_messages"])
+    return merged.orderBy(*[F.col(c).desc() for c in order]).limit(n).select(*schema.fieldNames())
+
+
 def dashboard_stream(records: DataFrame, out_dir: str, topics: str | Iterable[str],
                      n: int = 8, dedupe_within: str | None = None,
                      **trigger) -> StreamingQuery:
@@ -161,35 +182,10 @@ def dashboard_stream(records: DataFrame, out_dir: str, topics: str | Iterable[st
     decoded = msg.decode(msg.subscribe(records, topics)).where(F.col("status") == "accepted")
     distinct = _dedupe(decoded, list(msg.RECORD_ID), "timestamp", dedupe_within)
     folder = os.path.join(out_dir, "dashboard")
-    spark = records.sparkSession
-    schema = _STATE_SCHEMA
-
-    def previous(batch_id: int) -> DataFrame | None:
-        # Every batch writes the table, so the one before is normally at
-        # batch_id - 1; only after a gap are all earlier tables scanned.
-        if batch_id == 0:
-            return None
-        try:
-            return spark.read.schema(schema).parquet(batch_path(folder, batch_id - 1))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-        before = read_batches(spark, folder, schema).where(F.col("batch_id") < batch_id)
-        last = before.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return before.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = st.state_of(batch)
-        prev = previous(batch_id)
-        if prev is None:
-            prev = fresh.limit(0)
-        both = prev.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
-        merged = latest_per_key(both, ["key"], list(msg.RECENCY), list(VALUE_FIELDS))
-        top = (merged.orderBy(*[F.col(c).desc() for c in msg.RECENCY]).limit(n)
-               .withColumn("n_messages", F.lit(None).cast("bigint")))
-        write_batch(top.select(*schema.fieldNames()), folder, batch_id)
+        fresh = st.state_of(batch).withColumn("n_messages", F.lit(None).cast("bigint"))
+        write_batch(_refreshed(fresh, folder, batch_id, _STATE_SCHEMA, msg.RECENCY, n), folder, batch_id)
 
     return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
 
@@ -319,17 +315,8 @@ def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
         T.StructField("poll_id", T.LongType()), T.StructField("line_no", T.LongType()),
         T.StructField("arrival_ms", T.LongType()), T.StructField("topic", T.StringType())])
-    # Each batch folder is partitioned by topic below it; the schema is given,
-    # so batches that produced no message read as empty.
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    folder = os.path.join(out_dir, "messages")
-    try:
-        df = spark.read.schema(full).parquet(folder)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            df = spark.createDataFrame([], full)
-        else:
-            raise
+    # Each batch folder is partitioned by topic below it.
+    df = read_batches(spark, os.path.join(out_dir, "messages"), schema)
     return df.select("topic", "key", "value", "poll_id", "line_no", "arrival_ms")
 
 
@@ -355,3 +342,76 @@ def line_status_stream(lines: DataFrame, out_dir: str, dedupe_within: str | None
 
 def read_line_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_counts(spark, out_dir, "statuses", ("batch_ms", "status"), _STATUS_SCHEMA)
+
+
+# ---------------------------------------------------------------- whole snapshots
+
+_LINE_SCHEMA = T.StructType([
+    T.StructField("poll_id", T.LongType()), T.StructField("line_no", T.LongType()),
+    T.StructField("arrival_ms", T.LongType()), T.StructField("line", T.StringType())])
+_LIVE_ORDER = ("arrival_ms", "poll_id", "line_no")
+_LIVE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ("key", *VALUE_FIELDS)]
+    + [T.StructField(c, T.LongType()) for c in (*_LIVE_ORDER, "n_messages")])
+
+
+def land_lines(lines: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
+    """Keep the numbered lines of new snapshots in ``lines/``.  A snapshot is one
+    row of its source, so a micro-batch holds all of its lines or none."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, os.path.join(out_dir, "lines"), batch_id)
+
+    return _start(lines, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+
+
+def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, os.path.join(out_dir, "lines"), _LINE_SCHEMA).drop("batch_id")
+
+
+def snapshots_to_state(lines: DataFrame, out_dir: str, topic: str, shown: int = 8,
+                       **trigger) -> StreamingQuery:
+    """Producer, consumer and dashboard in one job over the lines of new snapshots.
+
+    Per micro-batch: rejected lines with their status (``quarantine/``), keyed
+    messages (``messages/``), the latest state of the keys it touched
+    (``state/``), messages per model and 2-second arrival interval
+    (``counts/``), the most recently updated aircraft (``dashboard/``) and the
+    map marker (``marker/``).  A batch run again replaces what it wrote."""
+    tokens = F.col("_tok")
+    labelled = feed_ops.tokenized(lines).select(
+        *feed_ops.ORDERING, "line",
+        feed_ops.status_of(F.col("line_no"), F.col("line"), tokens).alias("status"),
+        *feed_ops.report_columns(tokens))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        def put(df: DataFrame, name: str, **options) -> None:
+            write_batch(df, os.path.join(out_dir, name), batch_id, **options)
+
+        put(batch.where("status != 'ok'").select(*feed_ops.ORDERING, "status", "line"), "quarantine")
+        messages = msg.encode_messages(batch.where("status = 'ok'"), topic)
+        put(messages, "messages", partition_by=["topic"])
+        accepted = msg.unpack(messages, *_LIVE_ORDER).where("status = 'accepted'")
+        state = latest_per_key(accepted, ["key"], list(_LIVE_ORDER), list(VALUE_FIELDS),
+                               count_as="n_messages")
+        put(state, "state")
+        put(accepted.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"), "aircraft_model")
+            .agg(F.count(F.lit(1)).alias("n")), "counts")
+        folder = os.path.join(out_dir, "dashboard")
+        put(_refreshed(state, folder, batch_id, _LIVE_SCHEMA, _LIVE_ORDER, shown), "dashboard")
+        table = lines.sparkSession.read.schema(_LIVE_SCHEMA).parquet(batch_path(folder, batch_id))
+        put(st.focus_position(st.most_recent(table, shown, _LIVE_ORDER)), "marker")
+
+    return _start(labelled, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+
+
+def read_live_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest state of every aircraft from ``snapshots_to_state``."""
+    parts = read_batches(spark, os.path.join(out_dir, "state"), _LIVE_SCHEMA)
+    return latest_per_key(parts, ["key"], list(_LIVE_ORDER), list(VALUE_FIELDS), total="n_messages")
+
+
+def read_live_dashboard(spark: SparkSession, out_dir: str, shown: int = 8) -> DataFrame:
+    """The latest dashboard of ``snapshots_to_state``, rank 1 the oldest shown."""
+    tables = read_batches(spark, os.path.join(out_dir, "dashboard"), _LIVE_SCHEMA)
+    current = tables.join(tables.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi")
+    return st.most_recent(current, shown, _LIVE_ORDER)

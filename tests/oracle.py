@@ -9,7 +9,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("feed_lines", "snapshots", "topic_records", "consumer_offsets",
-          "store_entries", "lookup_requests", "model_count_log")
+          "store_entries", "lookup_requests", "model_count_log",
+          "state_batch_rows", "consumer_batches")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
