@@ -3,7 +3,8 @@
 A rotation learned from a sample turns vectors into binary codes with balanced
 bits.  The codes are cut into short substrings, each with a table of its own
 (multi-index hashing): vectors that agree in one substring are candidates, and
-their original vectors decide in double precision.  More rotations add tables
+their original vectors decide in double precision.  A task passes on how many
+links each vector has and one vector it is connected to, never all pairs.  More rotations add tables
 until pairs at the threshold are found with the wanted probability.
 """
 
@@ -45,6 +46,17 @@ def table_plan(n: int, bits: int, cosine: float, recall: float) -> tuple[int, in
     return width, max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
 
 
+def first_connected(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row connected to it."""
+    first, unseen = np.arange(len(close)), close.any(1)
+    for start in np.flatnonzero(unseen).tolist():
+        reached = np.array([start]) if unseen[start] else np.zeros(0, np.int64)
+        while len(reached):
+            first[reached], unseen[reached] = start, False
+            reached = np.flatnonzero(close[reached].any(0) & unseen)
+    return first
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1)
@@ -100,9 +112,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
                 [batch.column("doc"), pa.array(list(keys), pa.list_(pa.int64()))], ["doc", "keys"])
 
     codes = classes.select("doc", "vector").mapInArrow(index, "doc bigint, keys array<bigint>")
+    codes = written(codes, "codes")
     members = written(codes.join(classes.select("doc", "label"), "doc")
                       .select("doc", "label", F.posexplode("keys").alias("table", "key"))
-                      .select("doc", F.xxhash64("label", "table", "key").alias("cluster")), "index")
+                      .select("doc", "table", F.xxhash64("label", "table", "key").alias("cluster")), "index")
 
     def compare(table: pa.Table) -> pa.Table:
         cluster = table.column("cluster").to_numpy()
@@ -110,35 +123,34 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
         table, cluster = table.take(pa.array(order)).combine_chunks(), cluster[order]
         unit = _matrix(table.column("vector").combine_chunks())
         norms = np.linalg.norm(unit, axis=1)
-        docs, copies, label, part, low, high = (table.column(c).to_numpy() for c in (
-            "doc", "copies", "label_key", "part", "low", "high"))
+        keys = np.stack(table.column("keys").to_numpy())
+        docs, copies, label, part, low, high, number = (table.column(c).to_numpy() for c in (
+            "doc", "copies", "label_key", "part", "low", "high", "table"))
         edges = np.flatnonzero(np.concatenate(([True], cluster[1:] != cluster[:-1], [True])))
-        found = []
+        links, head = np.zeros(len(docs), np.int64), docs.copy()
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             if b - a > 1:
                 close = unit[a:b] @ unit[a:b].T / np.outer(norms[a:b], norms[a:b]) >= cosine
                 close &= label[a:b, None] == label[None, a:b]
                 if low[a] != high[a]:
                     close &= part[a:b, None] != part[None, a:b]
-                found.append(np.stack(np.nonzero(np.triu(close, 1))) + a)
-        i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"src": docs[i], "dst": docs[j], "src_copies": copies[i],
-                         "dst_copies": copies[j]})
+                np.fill_diagonal(close, False)
+                # A pair counts in the first table where its keys agree.
+                for earlier in range(number[a] if close.any() else 0):
+                    close &= keys[a:b, None, earlier] != keys[None, a:b, earlier]
+                links[a:b] = close @ copies[a:b]
+                head[a:b] = docs[a + first_connected(close)]
+        found = pa.table({"doc": docs, "links": links, "head": head})
+        return found.filter(pa.array(links > 0))
 
     tasks = deal(members, F.count(F.lit(1)) / BLOCK_VECTORS).join(
-        classes.select("doc", "vector", "copies", F.xxhash64("label").alias("label_key")), "doc")
-    pairs = tasks.groupBy("task").applyInArrow(
-        compare, "src bigint, dst bigint, src_copies bigint, dst_copies bigint")
-    least, most = F.col("src") < F.col("dst"), F.col("src") > F.col("dst")
-    pairs = written(pairs.where(least | most).select(
-        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"),
-        F.when(least, F.col("src_copies")).otherwise(F.col("dst_copies")).alias("src_copies"),
-        F.when(least, F.col("dst_copies")).otherwise(F.col("src_copies")).alias("dst_copies"))
-        .distinct(), "links")
-    parts = min_label_components(pairs.select("src", "dst"))
-    counts = (pairs.select(F.col("src").alias("doc"), F.col("dst_copies").alias("n"))
-              .unionByName(pairs.select(F.col("dst").alias("doc"), F.col("src_copies").alias("n")))
-              .groupBy("doc").agg(F.sum("n").alias("links")))
+        classes.select("doc", "vector", "copies", F.xxhash64("label").alias("label_key")), "doc").join(
+        codes, "doc")
+    found = written(tasks.groupBy("task").applyInArrow(
+        compare, "doc bigint, links bigint, head bigint"), "links")
+    parts = min_label_components(found.where("doc != head").select(
+        F.col("head").alias("src"), F.col("doc").alias("dst")).distinct())
+    counts = found.groupBy("doc").agg(F.sum("links").alias("links"))
     heads = (classes.join(counts, "doc", "left")
              .join(parts.withColumnsRenamed({"node": "doc", "label": "component"}), "doc", "left")
              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
