@@ -56,7 +56,8 @@ def _dedupe(df: DataFrame, cols: list[str], event_time: str | None,
             dedupe_within: str | None) -> DataFrame:
     """Drop redelivered copies: exactly (state keeps every id) or, when
     ``dedupe_within`` is set, among copies that arrive within that delay of
-    event time (state is bounded by the watermark)."""
+    event time (state is bounded by the watermark).  With a delay, a record older
+    than the watermark is dropped even if it was never delivered before."""
     if dedupe_within and event_time:
         return df.withWatermark(event_time, dedupe_within).dropDuplicatesWithinWatermark(cols)
     return df.dropDuplicates(cols)

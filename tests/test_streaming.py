@@ -169,3 +169,26 @@ def test_compacted_state_reads_the_same(spark, tmp_path, odd_dir, landed_records
     from skyfeed.operators import state as st
     got = st.state_rows(jobs.read_state(spark, out)).collect()
     assert_rows([tuple(r) for r in got], [tuple(r) for r in want])
+
+
+def test_compaction_leaves_out_a_half_written_batch(spark, tmp_path, odd_dir, landed_records):
+    """A batch broken off after part of its output is written again in full."""
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    _stage(landed_records[:6], inbox)
+    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=2)
+    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
+    want = sorted(tuple(r) for r in jobs.read_state(spark, out).collect())
+    commits = os.path.join(out, "_checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    folder = os.path.join(out, "state", f"batch_id={last}")
+    written = spark.read.parquet(folder)
+    part = spark.createDataFrame(written.limit(2).collect(), written.schema)
+    part.write.mode("overwrite").parquet(folder)
+    assert jobs.compact_state(spark, out) == last - 1
+    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) != want
+    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=2)
+    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
+    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) == want
