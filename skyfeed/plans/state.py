@@ -120,7 +120,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str,
     """Dashboard job: write the eight most recent aircraft, the map marker and
     every aircraft as JSON; return the table written, read back."""
     out = out_dir or new_run_dir(spark, "dashboard_refresh")
-    state = topic_state(spark, tables_dir)
+    # All three outputs read the state from here, so the topic is read once.
+    write_table(topic_state(spark, tables_dir), os.path.join(out, "state"))
+    state = spark.read.parquet(os.path.join(out, "state"))
     recent = st.most_recent(state, 8)
     write_table(recent, os.path.join(out, "recent"))
     written = spark.read.parquet(os.path.join(out, "recent"))
@@ -157,10 +159,10 @@ def state_json_export(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Write every aircraft as one JSON object per line; return (key, json)."""
     out = out_dir or new_run_dir(spark, "state_json_export")
-    exported = st.json_export(topic_state(spark, tables_dir))
-    write_table(exported, os.path.join(out, "by_key"))
+    write_table(st.json_export(topic_state(spark, tables_dir)), os.path.join(out, "by_key"))
+    exported = spark.read.parquet(os.path.join(out, "by_key"))
     write_json_lines(exported, "json", os.path.join(out, "json"))
-    return spark.read.parquet(os.path.join(out, "by_key"))
+    return exported
 
 
 def state_hash_rows(spark: SparkSession, tables_dir: str,
