@@ -38,10 +38,11 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
     write_table(df, batch_path(folder, batch_id), partition_by)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str,
+                  **options: str) -> DataFrame:
     """A Parquet folder, or no rows when it has not been written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,7 +1,6 @@
 """Structured Streaming jobs.
 
-Every job de-duplicates its input with Spark's state store (exactly, or
-within a watermark when ``dedupe_within`` is given, which bounds the state)
+Every job takes each record in once, by a table of the ids delivered so far,
 and writes each micro-batch through one ``foreachBatch`` function to folders
 named ``batch_id=<n>``.  A replayed micro-batch overwrites its own folder, so
 outputs are exactly-once together with the checkpoint.  Readers merge the

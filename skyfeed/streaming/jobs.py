@@ -17,6 +17,8 @@ from skyfeed.operators import messages as msg
 from skyfeed.operators import state as st
 from skyfeed.operators.aggregate import latest_per_key
 from skyfeed.sources.sinks import batch_path, read_batches, write_batch
+from skyfeed.streaming.deliveries import (
+    SNAPSHOT_LINES, TOPIC_RECORDS, RecordIds, first_deliveries, note_deliveries)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -31,20 +33,27 @@ _COUNT_SCHEMA = T.StructType([T.StructField("batch_ms", T.LongType()),
                               T.StructField("n", T.LongType())])
 
 
-def _start(stream: DataFrame, writer: BatchWriter, checkpoint: str,
+def _start(stream: DataFrame, writer: BatchWriter, out_dir: str, ids: RecordIds | None = None,
            available_now: bool = True, processing_time: str | None = None,
            output_mode: str = "append") -> StreamingQuery:
+    """Run ``writer`` on every micro-batch; with ``ids``, on the records that were
+    not delivered before."""
+    delivered = os.path.join(out_dir, "_delivered")
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several outputs: compute it once.
-        batch = batch.persist()
+        kept = [batch.persist()]
         try:
-            batch.count()
-            writer(batch, batch_id)
+            if ids:
+                kept.append(first_deliveries(batch, ids, delivered, batch_id).persist())
+                note_deliveries(kept[-1], ids, delivered, batch_id)
+            writer(kept[-1], batch_id)
         finally:
-            batch.unpersist()
+            for df in kept:
+                df.unpersist()
 
     w = (stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
-         .option("checkpointLocation", checkpoint))
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     if processing_time:
         w = w.trigger(processingTime=processing_time)
     elif available_now:
@@ -52,21 +61,10 @@ def _start(stream: DataFrame, writer: BatchWriter, checkpoint: str,
     return w.start()
 
 
-def _dedupe(df: DataFrame, cols: list[str], event_time: str | None,
-            dedupe_within: str | None) -> DataFrame:
-    """Drop redelivered copies: exactly (state keeps every id) or, when
-    ``dedupe_within`` is set, among copies that arrive within that delay of
-    event time (state is bounded by the watermark).  With a delay, a record older
-    than the watermark is dropped even if it was never delivered before."""
-    if dedupe_within and event_time:
-        return df.withWatermark(event_time, dedupe_within).dropDuplicatesWithinWatermark(cols)
-    return df.dropDuplicates(cols)
-
-
 # ---------------------------------------------------------------- consumer
 
 def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
-                  dedupe_within: str | None = None, **trigger) -> StreamingQuery:
+                  **trigger) -> StreamingQuery:
     """Consumer job over a stream of topic records.
 
     Per micro-batch, in this order: the latest state of the keys it touched
@@ -75,7 +73,6 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
     the next offset per topic partition (``positions/``), so positions are
     committed only after the outputs are written."""
     decoded = msg.decode(msg.subscribe(records, topics))
-    distinct = _dedupe(decoded, list(msg.RECORD_ID), "timestamp", dedupe_within)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         acc = batch.where(F.col("status") == "accepted")
@@ -88,7 +85,7 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
             (F.max("offset") + 1).alias("next_offset"))
         write_batch(positions, os.path.join(out_dir, "positions"), batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
 
 def _merge_state(parts: DataFrame) -> DataFrame:
@@ -173,22 +170,20 @@ def _refreshed(fresh: DataFrame, folder: str, batch_id: int, schema: T.StructTyp
 
 
 def dashboard_stream(records: DataFrame, out_dir: str, topics: str | Iterable[str],
-                     n: int = 8, dedupe_within: str | None = None,
-                     **trigger) -> StreamingQuery:
+                     n: int = 8, **trigger) -> StreamingQuery:
     """Keep the ``n`` most recently updated aircraft current.
 
     The new table is the top ``n`` of the previous table merged with the
     batch's per-key winners: a key outside both cannot be among the ``n``
     newest, so the result equals recomputing from the whole state."""
     decoded = msg.decode(msg.subscribe(records, topics)).where(F.col("status") == "accepted")
-    distinct = _dedupe(decoded, list(msg.RECORD_ID), "timestamp", dedupe_within)
     folder = os.path.join(out_dir, "dashboard")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = st.state_of(batch).withColumn("n_messages", F.lit(None).cast("bigint"))
         write_batch(_refreshed(fresh, folder, batch_id, _STATE_SCHEMA, msg.RECENCY, n), folder, batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
 
 def read_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -203,11 +198,10 @@ def read_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def sliding_counts_stream(records: DataFrame, out_dir: str, topics: str | Iterable[str],
                           width_ms: int = 10_000, slide_ms: int = INTERVAL_MS,
-                          dedupe_within: str | None = None, **trigger) -> StreamingQuery:
+                          **trigger) -> StreamingQuery:
     """Messages per model in windows of ``width_ms`` sliding by ``slide_ms``,
     as partial counts per micro-batch (summed by ``read_counts``)."""
     decoded = msg.decode(msg.subscribe(records, topics)).where(F.col("status") == "accepted")
-    distinct = _dedupe(decoded, list(msg.RECORD_ID), "timestamp", dedupe_within)
     per_window = width_ms // slide_ms
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -222,7 +216,7 @@ def sliding_counts_stream(records: DataFrame, out_dir: str, topics: str | Iterab
                    .groupBy("batch_ms", "aircraft_model").agg(F.sum("n").alias("n")))
         write_batch(windows, os.path.join(out_dir, "windows"), batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
 
 def late_tolerant_counts_stream(records: DataFrame, out_dir: str,
@@ -243,8 +237,7 @@ def late_tolerant_counts_stream(records: DataFrame, out_dir: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(out_dir, "totals"), batch_id)
 
-    return _start(counts, write, os.path.join(out_dir, "_checkpoint"), output_mode="update",
-                  **trigger)
+    return _start(counts, write, out_dir, output_mode="update", **trigger)
 
 
 def read_latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -258,17 +251,16 @@ def read_latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing
 
 def land_messages(records: DataFrame, out_dir: str, topics: str | Iterable[str] | None,
-                  dedupe_within: str | None = None, **trigger) -> StreamingQuery:
+                  **trigger) -> StreamingQuery:
     """Land each accepted message once in ``messages/`` for analyses that need
     a key's whole ordered history (sessions, change feeds)."""
     src = records if topics is None else msg.subscribe(records, topics)
     decoded = msg.decode(src).where(F.col("status") == "accepted").drop("status")
-    distinct = _dedupe(decoded, list(msg.RECORD_ID), "timestamp", dedupe_within)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(out_dir, "messages"), batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
 
 def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -282,8 +274,7 @@ def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- producer
 
-def produce_topic(lines: DataFrame, out_dir: str, topic: str,
-                  dedupe_within: str | None = None, **trigger) -> StreamingQuery:
+def produce_topic(lines: DataFrame, out_dir: str, topic: str, **trigger) -> StreamingQuery:
     """Streaming producer: landed lines become keyed messages (``messages/``,
     partitioned by topic), rejected lines go to ``quarantine/`` with their
     status, and ``statuses/`` counts lines per status and interval.  A line
@@ -294,8 +285,6 @@ def produce_topic(lines: DataFrame, out_dir: str, topic: str,
         *feed_ops.ORDERING, "line",
         feed_ops.status_of(F.col("line_no"), F.col("line"), tok).alias("status"),
         *feed_ops.report_columns(tok))
-    timed = labelled.withColumn("_t", F.timestamp_millis("arrival_ms"))
-    distinct = _dedupe(timed, ["poll_id", "line_no"], "_t", dedupe_within).drop("_t")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(F.col("status") == "ok")
@@ -308,7 +297,7 @@ def produce_topic(lines: DataFrame, out_dir: str, topic: str,
                                  "status").agg(F.count(F.lit(1)).alias("n"))
         write_batch(statuses, os.path.join(out_dir, "statuses"), batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(labelled, write, out_dir, SNAPSHOT_LINES, **trigger)
 
 
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -326,19 +315,17 @@ _STATUS_SCHEMA = T.StructType([T.StructField("batch_ms", T.LongType()),
                                T.StructField("n", T.LongType())])
 
 
-def line_status_stream(lines: DataFrame, out_dir: str, dedupe_within: str | None = None,
-                       **trigger) -> StreamingQuery:
+def line_status_stream(lines: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Live feed health: distinct lines per status and 2-second arrival
     interval, as partial counts per micro-batch."""
-    labelled = feed_ops.label_lines(lines).withColumn("_t", F.timestamp_millis("arrival_ms"))
-    distinct = _dedupe(labelled, ["poll_id", "line_no"], "_t", dedupe_within).drop("_t")
+    labelled = feed_ops.label_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"),
                                "status").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts, os.path.join(out_dir, "statuses"), batch_id)
 
-    return _start(distinct, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(labelled, write, out_dir, SNAPSHOT_LINES, **trigger)
 
 
 def read_line_status_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -362,7 +349,7 @@ def land_lines(lines: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(out_dir, "lines"), batch_id)
 
-    return _start(lines, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(lines, write, out_dir, **trigger)
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -402,7 +389,7 @@ def snapshots_to_state(lines: DataFrame, out_dir: str, topic: str, shown: int =
         table = lines.sparkSession.read.schema(_LIVE_SCHEMA).parquet(batch_path(folder, batch_id))
         put(st.focus_position(st.most_recent(table, shown, _LIVE_ORDER)), "marker")
 
-    return _start(labelled, write, os.path.join(out_dir, "_checkpoint"), **trigger)
+    return _start(labelled, write, out_dir, **trigger)
 
 
 def read_live_state(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyfeed.plans import feed as feed_plans
 from skyfeed.plans import state as state_plans
@@ -93,6 +94,30 @@ def test_replayed_batch_overwrites_its_output(spark, tmp_path, odd_dir, landed_r
     assert sorted(tuple(r) for r in jobs.read_counts(spark, out).collect()) == before
 
 
+def test_old_and_repeated_records_need_no_stream_state(spark, tmp_path):
+    """A copy that comes many batches later is dropped, an old record that comes
+    for the first time is kept, and Spark holds no state for either."""
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    os.makedirs(inbox)
+    # Offsets of each file; the records are made up, a day apart for each offset.
+    files = [[500_000, 500_001], [500_002, None], [900_000], [3, 500_001, 500_001], [3, None]]
+    for i, offsets in enumerate(files):
+        rows = [(b"QM-TEST", b"1.5 2.5 100 200 A320 SCL LIM", "positions.live", 0, o,
+                 86_400 * (o or 0) % 10**9, 0) for o in offsets]
+        df = spark.createDataFrame(
+            rows, "key binary, value binary, topic string, partition int, offset long, t long, "
+                  "timestamp_type int").withColumn("timestamp", F.timestamp_seconds("t")).drop("t")
+        path = os.path.join(inbox, f"part-{i}.parquet")
+        pq.write_table(df.toArrow(), path)
+        os.utime(path, (1_000_000_000 + i, 1_000_000_000 + i))
+    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
+    query = jobs.land_messages(stream, out, "positions.live")
+    query.awaitTermination()
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    got = [r.offset for r in jobs.read_landed(spark, out).collect()]
+    assert sorted(got, key=str) == [3, 500_000, 500_001, 500_002, 900_000, None]
+
+
 def test_dashboard_stream_any_order(spark, tmp_path, odd_dir, landed_records):
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
     _stage(landed_records, inbox)
@@ -126,8 +151,6 @@ def test_producer_restart_no_loss_no_repeat(spark, tmp_path, odd_dir):
 
 
 def test_line_status_stream(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     from skyfeed.functions.time import interval_end_ms
     from skyfeed.plans import streams
     got = streams.stream_line_status_counts(spark, odd_dir)
