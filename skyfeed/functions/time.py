@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTERVAL_MS = 2000          # width of a counting interval (micro-batch) in ms
+MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 
 

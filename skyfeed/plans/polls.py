@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
+from skyfeed.functions.time import HOUR_MS, MINUTE_MS, epoch_ms, floor_ms
 from skyfeed.operators.sequence import ordered_steps
 from skyfeed.session import new_run_dir
 from skyfeed.sources.snapshot_files import numbered_lines
@@ -121,9 +121,9 @@ def late_snapshots(spark: SparkSession, tables_dir: str,
 
     A poll q overtakes a late poll p when q.req > p.req and q.first < p.first.
     Either q was requested while p was in flight (p.req < q.req < p.first), or
-    q landed before it was requested (q.first < p.first <= q.req).  Each case
-    is an equi-join on hour buckets of a bounded time span, so no pair of
-    polls is formed beyond those that can match."""
+    q landed before it was requested (q.first < p.first <= q.req), which takes a
+    clock that is off.  Each case is an equi-join on minutes or hours of a
+    bounded time span."""
     firsts = (read_table(spark, tables_dir, "feed_lines").groupBy("poll_id")
               .agg(F.min("arrival_ms").alias("first_arrival_ms")))
     snaps = read_table(spark, tables_dir, "snapshots").select(
@@ -135,12 +135,25 @@ def late_snapshots(spark: SparkSession, tables_dir: str,
                      F.col("first_arrival_ms").alias("p_first"))
     q = polls.select(F.col("req_ms").alias("q_req"), F.col("first_arrival_ms").alias("q_first"))
 
-    in_flight = (lp.withColumn("bucket", F.explode(_hour_buckets(F.col("p_req"),
-                                                                 F.col("p_first"))))
-                 .join(q.withColumn("bucket", floor_ms(F.col("q_req"), HOUR_MS)), "bucket")
-                 .where((F.col("q_req") > F.col("p_req")) & (F.col("q_req") < F.col("p_first"))
-                        & (F.col("q_first") < F.col("p_first")))
-                 .groupBy("p_id").agg(F.count(F.lit(1)).alias("a")))
+    # In flight: whole minutes between request and landing count by minute of
+    # request and landing; only polls of the minutes at the ends are compared.
+    q = q.withColumns({"q_req_min": floor_ms(F.col("q_req"), MINUTE_MS),
+                       "q_min": floor_ms(F.col("q_first"), MINUTE_MS)})
+    lp = lp.withColumns({"p_req_min": floor_ms(F.col("p_req"), MINUTE_MS),
+                         "p_min": floor_ms(F.col("p_first"), MINUTE_MS)})
+    overtakes = ((F.col("q_req") > F.col("p_req")) & (F.col("q_req") < F.col("p_first"))
+                 & (F.col("q_first") < F.col("p_first")))
+    between = (F.col("q_req_min") > F.col("p_req_min")) & (F.col("q_req_min") < F.col("p_min"))
+    minutes = F.sequence("p_req_min", "p_min", F.lit(MINUTE_MS))
+    whole = (lp.withColumn("q_req_min", F.explode(minutes))
+             .join(q.groupBy("q_req_min", "q_min").agg(F.count(F.lit(1)).alias("n")), "q_req_min")
+             .where(between & (F.col("q_min") < F.col("p_min"))).select("p_id", "n"))
+    ends = (lp.withColumn("q_req_min", F.explode(F.array_distinct(F.array("p_req_min", "p_min"))))
+            .join(q, "q_req_min").where(overtakes))
+    landing = lp.join(q, F.col("q_min") == F.col("p_min")).where(between & overtakes)
+    one = F.lit(1).cast("bigint").alias("n")
+    in_flight = (whole.unionByName(ends.select("p_id", one)).unionByName(landing.select("p_id", one))
+                 .groupBy("p_id").agg(F.sum("n").alias("a")))
     early = (q.where(F.col("q_first") < F.col("q_req"))
              .withColumn("bucket", F.explode(_hour_buckets(F.col("q_first"), F.col("q_req"))))
              .join(lp.withColumn("bucket", floor_ms(F.col("p_first"), HOUR_MS)), "bucket")

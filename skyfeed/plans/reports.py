@@ -128,17 +128,14 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def airport_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airport code: reports and aircraft leaving from it and heading to it."""
-    r = reports(spark, tables_dir).select("key", "origin", "destination")
-    out_ = (r.where(F.col("origin") != "").groupBy(F.col("origin").alias("airport"))
-            .agg(F.count(F.lit(1)).alias("out_reports"),
-                 F.count_distinct("key").alias("out_aircraft")))
-    in_ = (r.where(F.col("destination") != "").groupBy(F.col("destination").alias("airport"))
-           .agg(F.count(F.lit(1)).alias("in_reports"),
-                F.count_distinct("key").alias("in_aircraft")))
-    zero = F.lit(0).cast("bigint")
-    return (out_.join(in_, "airport", "full")
-            .select("airport", *[F.coalesce(c, zero).alias(c) for c in
-                                 ("out_reports", "out_aircraft", "in_reports", "in_aircraft")]))
+    ends = F.array(F.struct(F.col("origin").alias("airport"), F.lit(1).alias("leaves")),
+                   F.struct(F.col("destination").alias("airport"), F.lit(0).alias("leaves")))
+    per_aircraft = (reports(spark, tables_dir).select("key", F.inline(ends))
+                    .where(F.col("airport") != "").groupBy("airport", "key")
+                    .agg(F.sum("leaves").alias("n_out"), F.sum(1 - F.col("leaves")).alias("n_in")))
+    return per_aircraft.groupBy("airport").agg(
+        F.sum("n_out").alias("out_reports"), F.count_if(F.col("n_out") > 0).alias("out_aircraft"),
+        F.sum("n_in").alias("in_reports"), F.count_if(F.col("n_in") > 0).alias("in_aircraft"))
 
 
 def aircraft_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from skyfeed.operators import graph
 from skyfeed.operators.sequence import ordered_steps
+from skyfeed.plans import feed as feed_plans
+from skyfeed.plans import models
+from skyfeed.plans.feed import reports
 from tests.oracle import assert_rows
 
 EDGES = ([("A", "B"), ("B", "C"), ("C", "A"), ("C", "D"), ("D", "D"), ("E", "F"),
@@ -111,12 +114,10 @@ def test_ordered_steps_bucketed_equals_single_window(spark):
 
 
 def test_model_guess_beats_the_majority_on_held_out_reports(spark, mid_dir):
-    from skyfeed.plans.feed import reports
-    from skyfeed.plans.models import naive_bayes_guess
     r = reports(spark, mid_dir).withColumn(
         "fold", F.abs(F.hash("poll_id", "line_no")) % 5)
     train, test = r.where("fold > 0"), r.where("fold = 0")
-    guesses = naive_bayes_guess(train, test.drop("aircraft_model"), ["poll_id", "line_no"])
+    guesses = models.naive_bayes_guess(train, test.drop("aircraft_model"), ["poll_id", "line_no"])
     scored = test.join(guesses, ["poll_id", "line_no"], "left")
     n = scored.count()
     hits = scored.where(F.col("guessed_model") == F.col("aircraft_model")).count()
@@ -128,11 +129,33 @@ def test_model_guess_beats_the_majority_on_held_out_reports(spark, mid_dir):
 
 
 def test_hotspots_cover_every_valid_position(spark, small_dir):
-    from skyfeed.plans import models
-    from skyfeed.plans.feed import reports
     from skyfeed.plans.tracks import track_points
     spots = models.position_hotspots(spark, small_dir, k=5).collect()
     assert len(spots) == 5
     assert sum(s.n_reports for s in spots) == track_points(reports(spark, small_dir)).count()
     assert all(-90 <= s.center_lat <= 90 and -180 <= s.center_lon <= 180 for s in spots)
     assert [s.hotspot for s in spots] == [1, 2, 3, 4, 5]
+
+
+def test_every_report_without_a_model_gets_a_guess(spark, small_dir):
+    lines = feed_plans.line_status(spark, small_dir)
+    rows = models.missing_model_imputation(spark, small_dir).collect()
+    known = {r.aircraft_model for r in reports(spark, small_dir).select("aircraft_model").collect()}
+    assert rows and len(rows) <= lines.where("status = 'missing'").count()
+    assert len({(r.poll_id, r.line_no) for r in rows}) == len(rows)
+    assert all(r.guessed_model in known and r.log_score < 0 for r in rows)
+
+
+def test_unseen_features_get_the_commonest_model(spark):
+    columns = ("id int, aircraft_model string, speed string, altitude string, origin string, "
+               "destination string")
+    known = spark.createDataFrame([(1, "B738", "400", "30000", "SCL", "LIM"),
+                                   (2, "A320", "100", "1000", "SCL", "EZE"),
+                                   (3, "A320", "110", "2000", "SCL", "EZE")], columns)
+    unknown = spark.createDataFrame([(1, None, "900", "60000", "AAA", "BBB"),
+                                     (2, None, "", "", "", ""),
+                                     (3, None, "410", "31000", "SCL", "LIM")], columns)
+    got = models.naive_bayes_guess(known, unknown, ["id"]).collect()
+    assert {r.id: r.guessed_model for r in got} == {1: "A320", 2: "A320", 3: "B738"}
+    none = models.naive_bayes_guess(known.limit(0), unknown, ["id"]).collect()
+    assert [r.guessed_model for r in none] == [None] * 3
