@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -179,6 +180,25 @@ def test_licenses(spark):
         0: ["MIT"], 1: [], 2: [], 3: ["Apache-2.0"]}
 
 
+def test_licenses_in_wrapped_and_running_text(spark):
+    known = dict(license_scan.known_texts())
+    filler = prose(random.Random(4), 400)
+    header = next(t for name, t in license_scan.NOTICES if name == "GPL-3.0" and "redistribute" in t)
+    texts = {
+        "MIT": filler + "\n" + textwrap.fill(known["MIT"], 60) + "\n" + filler,
+        "ISC": f"{filler} {' '.join(known['ISC'].split())} {filler}",
+        "GPL-3.0": f"{filler}\n" + textwrap.indent(textwrap.fill(header, 50), " * ") + f"\n{filler}",
+        "BSD-3-Clause": filler + "\n" + textwrap.indent(known["BSD-3-Clause"], "# "),
+        "Apache-2.0": f"{filler} Licensed under the permissive Apache License, Version 2.0. {filler}",
+        "MPL-2.0": known["MPL-2.0"]}
+    rows = [*texts.items(), ("none", filler), ("sentence", f"{filler}. Released under the MIT License.")]
+    found = {r.name: {m.license: m.dice for m in r.licenses} for r in license_scan.scan_licenses(
+        spark.createDataFrame(rows, "name string, text string")).collect()}
+    assert all(name in found[name] for name in texts), found
+    assert found["MPL-2.0"]["MPL-2.0"] == found["sentence"]["MIT"] == 1
+    assert found["none"] == {}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng, rows = random.Random(9), []
