@@ -38,3 +38,20 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
         recall=0.999999)
     assert sorted(map(tuple, got.collect())) == want
     assert close.sum() > 5000
+
+
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.7, 0.9])
+@pytest.mark.parametrize("n", [2000, 200_000])
+def test_tables_find_near_pairs_with_a_common_direction(n, common):
+    rng = np.random.default_rng(8)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    direction = np.eye(64)[0] * np.sqrt(common)
+    vectors = unit(direction + np.sqrt(1 - common) * unit(rng.standard_normal((3000, 64))))
+    aside = rng.standard_normal(vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
+    near = 0.935 * vectors + np.sqrt(1 - 0.935 ** 2) * aside
+    tables = vector_dedup.Tables.fit(vectors, n, 0.93, 0.99)
+    assert (tables.keys(vectors) == tables.keys(near)).any(1).mean() >= 0.985
