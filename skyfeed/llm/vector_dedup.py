@@ -143,8 +143,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
     Returns for each vector: vec_id, n_links, component_id (the least id
     reachable by links) and kept (whether that is its own).  Vectors that are
     null, zero, without a label or with null or non-finite components link with
-    nothing, nor do those of another length than most.  The rotations are learned
-    from ``sample`` vectors at most; all vectors are indexed.  Ids must be unique.  Other columns are not kept."""
+    nothing.  Each length has rotations of its own, learned from ``sample``
+    vectors at most; all vectors are indexed.  Ids must be unique.  Other columns are not kept."""
     vectors = vectors.select(F.col(id_col).cast("bigint").alias("id"),
                              F.col(vector_col).cast("array<double>").alias("vector"),
                              F.col(label_col).alias("label"))
@@ -156,12 +156,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
         F.min("id").alias("doc"), F.count(F.lit(1)).alias("copies")), "classes")
     sizes = (classes.groupBy(F.size("vector").alias("length"), "label").count()
              .groupBy("length").agg(F.max("count").alias("largest")).collect())
-    common = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if common is None:
-        sizes = []
-    else:
-        classes = classes.where(F.size("vector") == common.n)
-        sizes = [x for x in sizes if x.length == common.n]
     tables = {}
     for length, largest in sizes:
         taken = (classes.where(F.size("vector") == length).select("vector")

@@ -55,3 +55,16 @@ def test_tables_find_near_pairs_with_a_common_direction(n, common):
     near = 0.935 * vectors + np.sqrt(1 - 0.935 ** 2) * aside
     tables = vector_dedup.Tables.fit(vectors, n, 0.93, 0.99)
     assert (tables.keys(vectors) == tables.keys(near)).any(1).mean() >= 0.985
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(2)
+    long, short = rng.standard_normal((300, 24)), rng.standard_normal((200, 8))
+    vectors = [*long, *short, *(short[:50] * 2), short[0], np.append(short[1], np.zeros(16))]
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(vectors)]
+    got = {r.vec_id: r for r in vector_dedup.near_vectors(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label string"),
+        recall=0.999999).collect()}
+    assert len(got) == len(rows)
+    assert not any(got[i].kept for i in range(500, 551))
+    assert got[551].n_links == 0
