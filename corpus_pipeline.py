@@ -7,6 +7,7 @@ the last return the documents they keep, with the columns they came with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfeed.llm import jaccard_join, packing, quality_ranking, quality_rules
 from skyfeed.llm.bpe import tokenizer_path
@@ -31,10 +32,21 @@ def keep_by_ranking(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that with the least id, of each group of near duplicates."""
-    groups = jaccard_join.jaccard_components(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the least id, of each group of near duplicates.
+
+    Rows are told apart by keys of their own, so repeated rows and rows without
+    an id are compared like all others.  Blank texts are near nothing; of these
+    only rows with the same id are repeats."""
+    keyed = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    groups = jaccard_join.jaccard_components(keyed, id_col="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id", "n_shingles")
+    repeat = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (groups.join(keyed.select("row_key", "doc_id"), "row_key")
+            .groupBy(F.when(~repeat, F.col("component_id")).alias("component"),
+                     F.when(repeat, F.col("doc_id")).alias("blank_id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+            .select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyfeed.llm import (
     html_text, jaccard_join, license_scan, packing, quality_ranking, quality_rules,
     token_counts, token_store, vector_dedup)
@@ -172,6 +173,7 @@ def test_articles_of_unseen_layouts():
     assert html_text.main_text("", trees) == ""
 
 
+
 def test_licenses(spark):
     rows = [(0, "Text.\nReleased under the MIT License.\nMore."), (1, None), (2, "the MIT building"),
             (3, "licensed under the  APACHE license, version 2.0")]
@@ -228,3 +230,15 @@ def test_text_statistics(spark):
         spark.createDataFrame([(text,), (None,)], "text string")).select("stats.*").collect()
     assert tuple(stats[0])[:5] == (10, 12, 2, 1, 6)
     assert tuple(stats[1])[:5] == (0, 0, 0, 0, 0)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c = (prose(rng, 200) for _ in range(3))
+    rows = [(7, a), (7, a), (3, a + " end"), (None, b), (None, b), (None, c), (5, c), (9, " "), (9, " "),
+            (10, None), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(
+        spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(3, a + " end"), (None, b), (5, c), (9, " "), (10, None), (None, None)], key=str)
