@@ -93,6 +93,8 @@ def parse(source: str) -> Page:
         if not tag[2]:
             continue
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
+        if name == "svg" and attributes.endswith("/"):
+            continue
         if name in _RAW and not closing:
             done = re.compile(rf"</{name}\b[^>]*>", re.I).search(source, at)
             at = done.end() if done else end

@@ -173,6 +173,10 @@ def test_articles_of_unseen_layouts():
     assert html_text.main_text("", trees) == ""
 
 
+def test_text_after_a_self_closed_icon_stays():
+    page = parse('<p>One <svg class="icon"/> two <svg><text>no</text></svg> three.</p><p>Four.</p>')
+    assert page.text(np.ones(len(page.nodes), bool)) == "One two three. Four."
+
 
 def test_licenses(spark):
     rows = [(0, "Text.\nReleased under the MIT License.\nMore."), (1, None), (2, "the MIT building"),
