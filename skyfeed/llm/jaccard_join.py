@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from skyfeed.llm.blocks import deal
 from skyfeed.llm.tables import written
-from skyfeed.llm.text import mix, slices, span_hashes, text_bytes, word_spans
+from skyfeed.llm.text import mix, ragged, slices, span_hashes, text_bytes, word_spans
 from skyfeed.operators.graph import min_label_components
 
 #: Sets with a common fragment that are paired with each other.  Where more have
-#: it the fragment is hot, and they are tied to one of them instead.
+#: it the fragment is hot, and they are tied to a node of its own instead.
 PAIRED = 16
 #: Documents, and n-grams, that one task compares with each other.
 BLOCK_DOCS, BLOCK_GRAMS = 1500, 1_500_000
@@ -112,6 +112,11 @@ def fragment_keys(grams: np.ndarray, bounds: np.ndarray, percent: int
     return np.concatenate(texts), np.concatenate(keys), np.concatenate(needs)
 
 
+def _digest(grams: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
+    """A 64-bit digest of every set."""
+    return np.diff(_running(mix(grams + np.uint64(salt)))[bounds]).view(np.int64)
+
+
 def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc, n_grams, a digest of its set and its fragments' keys and needs."""
 
@@ -119,10 +124,7 @@ def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in slices(batches, "text"):
             grams, bounds = ngram_sets(batch.column("text"), words)
             sizes = np.diff(bounds)
-            digests = []
-            for salt in (1, 2):
-                digests.append(np.diff(_running(mix(grams + np.uint64(salt)))[bounds])
-                               .view(np.int64))
+            digests = [_digest(grams, bounds, salt) for salt in (1, 2)]
             owner, keys, needs = fragment_keys(grams, bounds, percent)
             order = np.argsort(owner, kind="stable")
             ends = pa.array(np.concatenate(
@@ -146,36 +148,39 @@ def _first_of_set(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return np.concatenate(([True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])))
 
 
-def _split_hot(keys: np.ndarray, ids: np.ndarray, needs: np.ndarray, marked: np.ndarray
-               ) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """For sorted rows: which are the first of their key, which have a hot key
-    (one with more than ``PAIRED`` sets or a marked row), and ties from the first
-    set of each hot key to all of them with the number of such keys."""
+def _hot_rows(keys: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by key: the first row of each row's key, and whether the key
+    is hot: it has more than ``PAIRED`` rows or a marked one."""
     new = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     size = np.diff(np.append(new, len(keys)))
-    hot = np.repeat((size > PAIRED) | np.logical_or.reduceat(marked, new), size)
-    head = ids[np.repeat(new, size)]
-    ties, of, count = np.unique(np.stack((head[hot], ids[hot])), axis=1,
-                                return_inverse=True, return_counts=True)
+    hot = (size > PAIRED) | np.logical_or.reduceat(marked, new)
+    return np.repeat(new, size), np.repeat(hot, size)
+
+
+def _ties(heads: np.ndarray, ids: np.ndarray, needs: np.ndarray, sign: int) -> pa.RecordBatch:
+    """Each (head, id) once with its least need and the number of its rows."""
+    ties, of, count = np.unique(np.stack((heads, ids)), axis=1, return_inverse=True,
+                                return_counts=True)
     least = np.full(ties.shape[1], 127, np.int8)
-    np.minimum.at(least, of.reshape(-1), needs[hot])
-    first = np.zeros(len(keys), bool)
-    first[new] = True
-    return first, hot, pa.RecordBatch.from_arrays(
+    np.minimum.at(least, of.reshape(-1), needs)
+    return pa.RecordBatch.from_arrays(
         [pa.array(ties[0] ^ (ties[1] >> 1)), pa.array(ties[0]), pa.array(ties[1]), pa.array(least),
-         pa.array(count.astype(np.int32))], schema=_MEETING)
+         pa.array((sign * count).astype(np.int32))], schema=_MEETING)
 
 
 def _meetings(sets: DataFrame) -> DataFrame:
-    """Edges (src, dst) between set digests that connect all similar sets.
+    """Edges (src, dst) that connect the digests of all similar sets.
 
-    Two similar sets have ``need`` fragments in common at least.  If fewer of a
-    set's fragments are hot, its similar sets are found by the others, and its
-    ties do not count.  So a passage that very many documents share ties only
-    documents that hold little else.
+    Two similar sets have ``need`` fragments in common at least.  Sets that share
+    a fragment are paired.  A hot fragment is a node of the graph instead, named
+    after the first set that has it, and sets are tied to that node.  If fewer
+    than ``need`` of a set's fragments are hot, its similar sets are found by the
+    others, and its ties do not count.  So a passage that very many documents
+    share ties only documents that hold little else.
 
     Each task first ties its own sets where a fragment is hot and sends one of
-    them on, so a fragment that a large part of all sets has stays small."""
+    them on, so a fragment that a large part of all sets has stays small.  The
+    nodes that tasks made for one fragment are joined whatever their sets hold."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,9 +194,9 @@ def _meetings(sets: DataFrame) -> DataFrame:
             order = np.lexsort((ids, keys))
             order = order[_first_of_set(keys[order], ids[order])]  # copies have equal digests
             keys, ids, needs = keys[order], ids[order], needs[order]
-            first, hot, ties = _split_hot(keys, ids, needs, np.zeros(len(keys), bool))
-            yield ties
-            left = first | ~hot
+            first, hot = _hot_rows(keys, np.zeros(len(keys), bool))
+            yield _ties(ids[first[hot]], ids[hot], needs[hot], 1)
+            left = (first == np.arange(len(keys))) | ~hot
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[left]), pa.array(ids[left]), pa.nulls(int(left.sum()), pa.int64()),
                  pa.array(needs[left]), pa.array(-hot[left].astype(np.int32))], schema=_MEETING)
@@ -216,8 +221,10 @@ def _meetings(sets: DataFrame) -> DataFrame:
             # Rows of one set differ in their marks at most; a marked one comes first.
             once = _first_of_set(rows[0], rows[1])
             keys, ids, needs, marks = (x[once] for x in rows)
-            _, hot, ties = _split_hot(keys, ids, needs, marks < 0)
-            yield ties
+            first, hot = _hot_rows(keys, marks < 0)
+            # A marked set was tied by its task; its node joins that of the first set.
+            for rows_of, sign in ((hot & (marks == 0), 1), (hot & (marks < 0), -1)):
+                yield _ties(ids[first[rows_of]], ids[rows_of], needs[rows_of], sign)
             keys, ids, needs = keys[~hot], ids[~hot], needs[~hot]
             for step in range(1, min(PAIRED, len(keys))):
                 at = np.flatnonzero(keys[step:] == keys[:-step])
@@ -232,17 +239,19 @@ def _meetings(sets: DataFrame) -> DataFrame:
     met = written(sets.select("digest_1", "keys", "needs").mapInArrow(spread, columns)
                   .repartition("key").sortWithinPartitions("key", "a", "hot")
                   .mapInArrow(meet, columns)
-                  .groupBy("a", "b", (F.col("hot") > 0).alias("tie"))
+                  .groupBy("a", "b", F.signum("hot").cast("int").alias("kind"))
                   .agg(F.count(F.lit(1)).alias("common"), F.min("need").alias("need"),
                        F.sum("hot").alias("hot")), "met")
-    ties, pairs = met.where("tie"), met.where("NOT tie")
+    ties, pairs, same_node = (met.where(F.col("kind") == kind) for kind in (1, 0, -1))
     heat = written(ties.groupBy("b").agg(F.sum("hot").alias("heat"), F.min("need").alias("least")),
                    "heat")
-    tied = ties.where("a != b").join(heat.where("heat >= least"), "b").select("a", "b")
+    node_a, node_b = F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")
+    tied = ties.join(heat.where("heat >= least"), "b").select(node_a, "b")
     few = (pairs.where("common < need").join(heat.select("b", F.col("heat").alias("heat_b")), "b")
            .join(heat.select(F.col("b").alias("a"), F.col("heat").alias("heat_a")), "a")
            .where(F.col("common") >= F.col("need") - F.least("heat_a", "heat_b")).select("a", "b"))
-    return (tied.unionByName(few).unionByName(pairs.where("common >= need").select("a", "b"))
+    return (tied.unionByName(same_node.where("a != b").select(node_a, node_b)).unionByName(few)
+            .unionByName(pairs.where("common >= need").select("a", "b"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -253,7 +262,9 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 def overlaps(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Common n-grams of every two sets: the columns of the incidence matrix are
-    the n-grams in global order; each fragment of them gives partial counts."""
+    the n-grams that sets share, and each fragment of them gives partial counts.
+    N-grams with the same sets are one column with their number as its weight, so
+    a passage costs as much as one n-gram."""
     n = len(bounds) - 1
     total = np.zeros((n, n), np.float32)
     owner = np.repeat(np.arange(n), np.diff(bounds))
@@ -264,13 +275,18 @@ def overlaps(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     grams, owner = grams[shared], owner[shared]
     if not len(grams):
         return total
-    column = np.cumsum(np.concatenate(([False], grams[1:] != grams[:-1])))
+    new = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+    size = np.diff(np.append(new, len(grams)))
+    holders = np.add.reduceat(mix(owner.astype(np.uint64) + _FACTOR), new)
+    _, one, weight = np.unique(holders, return_index=True, return_counts=True)
+    owner = owner[ragged(new[one], size[one])]
+    column = np.repeat(np.arange(len(one)), size[one])
     width = max(1, 4_000_000 // n)
     for left in range(0, int(column[-1]) + 1, width):
         a, b = np.searchsorted(column, (left, left + width))
         part = np.zeros((n, min(width, int(column[-1]) + 1 - left)), np.float32)
         part[owner[a:b], column[a:b] - left] = 1
-        total += part @ part.T
+        total += (part * weight[left:left + width].astype(np.float32)) @ part.T
     return total
 
 
@@ -290,14 +306,21 @@ def _components(linked: np.ndarray) -> np.ndarray:
 
 def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Compare the documents of each task (columns task, cluster, low, high,
-    part, doc, copies, ends, text): for each document the documents it links with,
-    copies included, and the least one of its component there."""
+    part, doc, digest_1, copies, ends, text): for each document the documents it
+    links with, copies included, and the least one of its component there.  A row
+    whose text has another digest is of another row with the same id."""
 
     def compare(table: pa.Table) -> pa.Table:
-        cluster = table.column("cluster").to_numpy()
-        order = np.lexsort((table.column("doc").to_numpy(), cluster))
+        found = _digest(*ngram_sets(table.column("text"), words), 1)
+        keys = [table.column(c).to_numpy() for c in ("digest_1", "doc", "cluster")]
+        order = np.lexsort(keys)
+        once = np.concatenate(([True], np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)))
+        own = found[order] == keys[0][order]
+        # The first row of each set whose text is its own; ids repeat at times.
+        group = np.cumsum(once) - 1
+        order = order[own][np.unique(group[own], return_index=True)[1]]
         table = table.take(pa.array(order)).combine_chunks()
-        cluster = cluster[order]
+        cluster = keys[2][order]
         grams, bounds = ngram_sets(table.column("text"), words)
         docs, copies = table.column("doc").to_numpy(), table.column("copies").to_numpy()
         part, low, high = (table.column(c).to_numpy() for c in ("part", "low", "high"))
@@ -329,30 +352,33 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     component_id (the least id reachable by links, its own included) and
     n_links (documents it links with directly).  Null, empty and blank texts
     have no n-grams and link with nothing.  Documents with equal texts link.
-    Ids must be unique and not null; rows with a null id are left out.  Other
-    columns are not kept."""
+    Every row has its row in the result: rows that repeat an id are one document
+    with several texts and get one component, and a row without an id links with
+    nothing and has a null component.  Other columns are not kept."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc"),
-                       F.col(text_col).cast("string").alias("text")).where("doc IS NOT NULL")
+                       F.col(text_col).cast("string").alias("text"))
     sets = written(_sets(docs, words, percent), "sets", compression="uncompressed")
     set_key = ["n_grams", "digest_1", "digest_2"]
-    classes = written(sets.where("n_grams > 0").groupBy(*set_key)
+    named = sets.where("doc IS NOT NULL")
+    classes = written(named.where("n_grams > 0").groupBy(*set_key)
                       .agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("copies")),
                       "classes")
     plain = sets.select("doc", *set_key)
     # Documents without n-grams are classes of their own.
     heads = written(plain.join(classes, set_key, "left").select(
-        "doc", "n_grams", F.coalesce("head", "doc").alias("head"),
-        F.coalesce("copies", F.lit(1)).alias("copies")), "heads")
-    clusters = min_label_components(written(_meetings(sets), "meetings"))
+        "doc", "n_grams", F.when(F.col("doc").isNotNull(), F.coalesce("head", "doc")).alias("head"),
+        F.when(F.col("doc").isNotNull(), F.col("copies")).alias("copies")), "heads")
+    clusters = min_label_components(written(_meetings(named), "meetings"))
     members = (clusters.select(F.col("node").alias("digest_1"), F.col("label").alias("cluster"))
                .join(classes, "digest_1")
-               .select(F.col("head").alias("doc"), "cluster", "n_grams", "copies"))
+               .select(F.col("head").alias("doc"), "digest_1", "cluster", "n_grams", "copies"))
     # Similar sets have similar sizes: a cluster is cut into windows of two size
     # classes each, and a pair counts in the window that ends with its larger class.
     size_class = F.floor(F.ln("n_grams") / (1.001 * math.log(100 / percent)))
     members = (members.withColumn("class", size_class)
                .withColumn("window", F.explode(F.array(F.col("class"), F.col("class") + 1)))
-               .select("doc", F.xxhash64("cluster", "window").alias("cluster"), "n_grams", "copies",
+               .select("doc", "digest_1", F.xxhash64("cluster", "window").alias("cluster"),
+                       "n_grams", "copies",
                        (F.col("class") == F.col("window")).alias("ends")))
     links = written(_links(deal(written(members, "members"), F.greatest(
         F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_grams") / BLOCK_GRAMS)).join(docs, "doc"),
@@ -365,4 +391,4 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80,
     return heads.join(found, "head", "left").select(
         F.col("doc").alias("doc_id"), F.col("n_grams").alias("n_shingles"),
         F.coalesce("component", "head").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
