@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyfeed.llm import jaccard_join, packing, quality_ranking, quality_rules
 from skyfeed.llm.bpe import tokenizer_path
 from skyfeed.llm.jobs import BPE_FILE, END_ID
-from skyfeed.llm.tables import read, written
+from skyfeed.llm.tables import read, with_row_keys, written
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows are told apart by keys of their own, so repeated rows and rows without
     an id are compared like all others.  Blank texts are near nothing; of these
     only rows with the same id are repeats."""
-    keyed = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    keyed = with_row_keys(docs, "keyed")
     groups = jaccard_join.jaccard_components(keyed, id_col="row_key").select(
         F.col("doc_id").alias("row_key"), "component_id", "n_shingles")
     repeat = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
