@@ -45,18 +45,21 @@ def _byte_letters() -> dict[int, str]:
 class BpeEncoder:
     """Encodes Arrow string columns; one instance lives in each worker."""
 
-    _loaded: dict[str, BpeEncoder] = {}
+    _loaded: dict[tuple[str, bool], BpeEncoder] = {}
 
     @classmethod
-    def of(cls, path: str) -> BpeEncoder:
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+    def of(cls, path: str, plain: bool = False) -> BpeEncoder:
+        """``plain`` takes the text of a special token as any other text."""
+        if (path, plain) not in cls._loaded:
+            cls._loaded[path, plain] = cls(path, plain)
+        return cls._loaded[path, plain]
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [
+            t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
         self._clear()
 
@@ -134,6 +137,17 @@ class BpeEncoder:
         return np.concatenate(parts), np.concatenate(([0], np.cumsum(sizes)))
 
 
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token id of the vocabulary."""
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    byte_of = {ord(letter): b for b, letter in _byte_letters().items()}
+    found = [b""] * (max(vocabulary.values()) + 1)
+    for letters, i in vocabulary.items():
+        found[i] = bytes(byte_of[ord(c)] for c in letters) if all(
+            ord(c) in byte_of for c in letters) else letters.encode()
+    return found
+
+
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int
              ) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to every text's ids."""

@@ -32,6 +32,8 @@ from skyfeed.operators.graph import min_label_components
 PAIRED = 16
 #: Documents, and n-grams, that one task compares with each other.
 BLOCK_DOCS, BLOCK_GRAMS = 1500, 1_500_000
+#: Sets whose fragments a task looks through at a time.
+SPREAD_SETS = 3000
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -39,6 +41,16 @@ def ngram_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of every text one after another, and the
     offsets of each text in them.  A text with fewer words than ``words`` has
     its whole word sequence as its only n-gram; one without words has none."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    parts = [_slice_sets(part.column(0), words)
+             for part in slices([pa.record_batch([column], ["text"])], "text")]
+    sizes = [np.diff(bounds) for _, bounds in parts]
+    return (np.concatenate([np.zeros(0, np.uint64), *(grams for grams, _ in parts)]),
+            np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes])))
+
+
+def _slice_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(column)
     starts, ends, first = word_spans(data, offsets)
     hashes = span_hashes(data, starts, ends, fold_case=True)
@@ -183,7 +195,8 @@ def _meetings(sets: DataFrame) -> DataFrame:
     nodes that tasks made for one fragment are joined whatever their sets hold."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, SPREAD_SETS) for b in batches
+                      for k in range(0, b.num_rows, SPREAD_SETS)):
             lists = batch.column("keys")
             keys = lists.flatten().to_numpy(zero_copy_only=False)
             needs = batch.column("needs").flatten().to_numpy(zero_copy_only=False)
@@ -311,7 +324,8 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     whose text has another digest is of another row with the same id."""
 
     def compare(table: pa.Table) -> pa.Table:
-        found = _digest(*ngram_sets(table.column("text"), words), 1)
+        grams, bounds = ngram_sets(table.column("text"), words)
+        found = _digest(grams, bounds, 1)
         keys = [table.column(c).to_numpy() for c in ("digest_1", "doc", "cluster")]
         order = np.lexsort(keys)
         once = np.concatenate(([True], np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)))
@@ -319,9 +333,11 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
         # The first row of each set whose text is its own; ids repeat at times.
         group = np.cumsum(once) - 1
         order = order[own][np.unique(group[own], return_index=True)[1]]
-        table = table.take(pa.array(order)).combine_chunks()
+        table = table.drop_columns("text").take(pa.array(order)).combine_chunks()
         cluster = keys[2][order]
-        grams, bounds = ngram_sets(table.column("text"), words)
+        sizes = np.diff(bounds)[order]
+        grams = grams[ragged(bounds[order], sizes)]
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
         docs, copies = table.column("doc").to_numpy(), table.column("copies").to_numpy()
         part, low, high = (table.column(c).to_numpy() for c in ("part", "low", "high"))
         ends = table.column("ends").to_numpy(zero_copy_only=False)

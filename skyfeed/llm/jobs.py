@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfeed.llm import (
     html_text, jaccard_join, license_scan, packing, piece_encoding, quality_ranking,
-    quality_rules, token_counts, token_store, vector_dedup)
+    quality_rules, repeated_passages, token_alignment, token_counts, token_store, vector_dedup)
 from skyfeed.llm.bpe import tokenizer_path
 from skyfeed.llm.tables import read
 from skyfeed.session import new_run_dir
@@ -83,3 +83,16 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_scan.scan_licenses(read(spark, tables_dir, "documents")).select(
         "doc_id", "licenses")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_documents(
+        read(spark, tables_dir, "documents"), tokenizer_path(BPE_FILE),
+        tokenizer_path("piece_bpe_32k.model"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return repeated_passages.removal_digests(
+        repeated_passages.remove_repeats(read(spark, tables_dir, "documents")))
