@@ -4,9 +4,9 @@ Two documents share a passage where they have a string of ``length`` bytes in co
 All such strings of a document, its windows, are dealt to shards by content: each
 belongs to the window's anchor, the least hash among its shorter substrings, so equal
 windows have equal anchors.  Neighbouring windows of one anchor travel as one piece of
-text.  Only anchors that several documents have matter, and equal pieces go once.
+text.  Only anchors that several documents have matter, and equal pieces count as one.
 
-Each shard sorts the suffixes of its pieces.  Neighbours that agree in ``length``
+Where an anchor's pieces differ, they may still have windows in common.  Each shard sorts the suffixes of its pieces.  Neighbours that agree in ``length``
 bytes hold the same window, which belongs to the document with the least id.
 """
 
@@ -212,10 +212,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                      "places")
     first = written(places.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc", "place")).alias("first")).select("anchor", "piece", "first.*"), "pieces")
-    many = first.groupBy("anchor").count().where(F.col("count") > ANCHOR_PIECES).select(
-        "anchor", F.lit(True).alias("many"))
-    texts = written(_piece_texts(named, first.join(many, "anchor", "left").withColumn(
-        "apart", F.coalesce("many", F.lit(False))), length), "piece_texts")
+    # The windows of an anchor with one piece are in no other piece.
+    several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") > ANCHOR_PIECES).alias("apart"))
+    texts = written(_piece_texts(named, first.join(several, "anchor"), length), "piece_texts")
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
     def sort(shard: pa.Table) -> pa.Table:
