@@ -38,7 +38,11 @@ _ATTRIBUTE_WORDS = [
     "related share social recommended tags trending popular more"]
 _WORD_OF = {word: k for k, words in enumerate(_ATTRIBUTE_WORDS) for word in words.split()}
 _N_KINDS, _N_WORDS = len(_TAG_KINDS) + 1, len(_ATTRIBUTE_WORDS)
-N_FEATURES = 2 * _N_KINDS + 2 * _N_WORDS + 12
+N_FEATURES = 2 * _N_KINDS + 2 * _N_WORDS + 13
+#: Columns that say that an element, or one around it, is something beside the article:
+#: kinds of tag from nav to form, and all attribute words but the first group.
+_BESIDE = [start + k for start in (0, _N_KINDS) for k in range(_KIND_OF["nav"], _KIND_OF["form"] + 1)]
+_BESIDE += [2 * _N_KINDS + start + k for start in (0, _N_WORDS) for k in range(1, _N_WORDS)]
 
 
 @dataclass
@@ -124,8 +128,9 @@ def parse(source: str) -> Page:
 
 def features(page: Page) -> np.ndarray:
     """A row for each node: its kind of tag and attribute words, those of its
-    ancestors, depth, place among its siblings, and how dense its subtree is in
-    text, links, sentence marks and elements."""
+    ancestors, how many of all these name something beside the article, depth,
+    place among its siblings, and how dense its subtree is in text, links, sentence
+    marks and elements."""
     n = len(page.nodes)
     rows = np.zeros((n, N_FEATURES))
     sums = np.array([(x.own, x.linked, x.marks, 1) for x in page.nodes], float)
@@ -147,6 +152,7 @@ def features(page: Page) -> np.ndarray:
         for place, child in enumerate(node.children):
             rows[child, -1] = place
             rows[child, -2] = len(node.children)
+    rows[:, -13] = rows[:, _BESIDE].sum(axis=1)
     text, linked, marks, elements = sums.T
     some = np.maximum(text, 1)
     parents = np.array([max(x.parent, 0) for x in page.nodes])

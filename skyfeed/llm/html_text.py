@@ -64,9 +64,11 @@ class _Layouts:
         if kind == "side":
             return t(*p(("aside", f"<h3>{w(1, 4)}</h3>" + p(self.links(2, 7), f"<p>{w(4, 60)}</p>"), p("", "sidebar")), ("div", f"<h3>{w(1, 4)}</h3><p>{w(4, 60)}</p>" + self.links(2, 5), p("sidebar", "widget", "side-column"))))
         if kind == "advert":
-            return t(p("div", "div", "section", "p"), p(w(2, 30), f"<p>{w(2, 30)}</p>", f'<a href="/x">{w(2, 12)}</a>'), p("ad", "ad", "ads", "advert", "sponsored", "ad-banner", "promo"))
+            tag = p("div", "div", "section", "p")  # a paragraph ends where another begins
+            return t(tag, p(w(2, 30), w(2, 30) if tag == "p" else f"<p>{w(2, 30)}</p>", f'<a href="/x">{w(2, 12)}</a>'), p("ad", "ad", "ads", "advert", "sponsored", "ad-banner", "promo"))
         if kind == "notice":
-            return t(p("div", "section", "p"), p(w(4, 40), f"<p>{w(4, 40)}</p><button>{w(1, 2)}</button>"), p("cookie-notice", "notice", "consent", "alert", "gdpr-popup", "privacy-notice"))
+            tag = p("div", "section", "p")
+            return t(tag, w(4, 40) if tag == "p" else p(w(4, 40), f"<p>{w(4, 40)}</p><button>{w(1, 2)}</button>"), p("cookie-notice", "notice", "consent", "alert", "gdpr-popup", "privacy-notice"))
         if kind == "form":
             return t("form", f"<label>{w(1, 4)}</label><input><p>{w(1, 15)}</p><button>{w(1, 3)}</button>", p("", "newsletter", "search", "login-form"))
         if kind == "related":
@@ -119,7 +121,7 @@ def composed_pages(n: int, seed: int) -> Iterator[tuple[str, np.ndarray]]:
 
 
 @cache
-def article_trees(pages: int = 1500, seed: int = 11) -> Trees:
+def article_trees(pages: int = 600, seed: int = 11) -> Trees:
     """Trees that tell elements of an article from all others."""
     made = list(composed_pages(pages, seed))
     return fit_trees(np.concatenate([features(parse(s)) for s, _ in made]),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
 import zlib
 
@@ -246,3 +247,24 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert kept.columns == ["doc_id", "text"]
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(3, a + " end"), (None, b), (5, c), (9, " "), (10, None), (None, None)], key=str)
+
+
+@pytest.mark.parametrize("inner", [
+    "<p>Only one.</p>", "<p>Un.<p>Two, not closed.<p>Three", "<h1>Title</h1><p>Short.</p>",
+    "<h1>Title</h1><p><b>Bold and long, " + "word " * 90 + "<br><p>Un.</p><p>Last</p>",
+    "<h2>Part</h2><ul><li>one<li>two</ul><p>x</p>"])
+def test_every_plain_paragraph_of_an_article_stays(inner):
+    around = ('<nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="ad">Buy this.</div>'
+              '<article>{}<p class="ad">An offer</p></article><aside><p>Elsewhere</p></aside>'
+              '<footer>(c) us</footer>')
+    trees = html_text.article_trees()
+    want = " ".join(re.sub(r"<[^>]*>", " ", inner).split())
+    assert html_text.main_text(around.format(inner), trees) == want
+
+
+def test_articles_through_spark(spark):
+    rows = [(1, "<article><p>A &amp; b</p></article>", "own"), (1, None, "own"), (None, "", "own")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
+    found = html_text.extract_text(pages)
+    assert sorted((r.text, r.n_chars) for r in found.collect()) == [("", 0), ("", 0), ("A & b", 5)]
+    assert html_text.extract_text(empty(pages)).count() == 0
