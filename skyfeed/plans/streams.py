@@ -15,8 +15,9 @@ from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
 from skyfeed.operators import state as st
 from skyfeed.plans.tracks import sessions
 from skyfeed.session import new_run_dir
-from skyfeed.sources.snapshot_files import numbered_lines
-from skyfeed.sources.tables import read_table_stream
+from skyfeed.sources.snapshot_files import (
+    land_snapshot_files, numbered_lines, stream_landed_files)
+from skyfeed.sources.tables import read_table, read_table_stream
 from skyfeed.streaming import jobs
 
 LIVE = "positions.live"
@@ -116,9 +117,12 @@ def snapshot_stream_to_topic(spark: SparkSession, tables_dir: str,
 
 
 def raw_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered lines of landed snapshots, each taken in whole as it lands."""
-    out = new_run_dir(spark, "raw_snapshot_stream")
-    jobs.land_lines(_snapshot_lines(spark, tables_dir), out).awaitTermination()
+    """Numbered lines of snapshot files, from a watched folder in which each snapshot
+    lands as one text file; each is taken in once and whole."""
+    inbox, out = new_run_dir(spark, "snapshot-files"), new_run_dir(spark, "raw_snapshot_stream")
+    land_snapshot_files(read_table(spark, tables_dir, "landed_snapshots").withColumn(
+        "arrival_ms", epoch_ms("landed_at")), inbox)
+    jobs.land_lines(stream_landed_files(spark, inbox), out).awaitTermination()
     return jobs.read_lines(spark, out)
 
 

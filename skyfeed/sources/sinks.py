@@ -39,10 +39,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str,
-                  **options: str) -> DataFrame:
-    """A Parquet folder, or no rows when it has not been written yet."""
+                  form: str = "parquet") -> DataFrame:
+    """A folder of files, or no rows when it has not been written yet."""
     try:
-        return spark.read.options(**options).schema(schema).parquet(path)
+        return spark.read.schema(schema).format(form).load(path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -60,3 +60,22 @@ def stream_snapshot_files(spark: SparkSession, path: str,
         "value", F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified"))
     return lines_of_files(files)
+
+
+def land_snapshot_files(snapshots: DataFrame, path: str) -> None:
+    """Add whole snapshots (poll_id, arrival_ms, body) to ``path`` as one text file each,
+    in folders named after both numbers."""
+    (snapshots.select("poll_id", "arrival_ms", F.coalesce("body", F.lit("")).alias("body"))
+     .repartition("poll_id").write.mode("append").partitionBy("poll_id", "arrival_ms").text(path))
+
+
+def stream_landed_files(spark: SparkSession, path: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """feed_lines from the files of ``land_snapshot_files`` as they land: each file is
+    taken in once and whole, whenever it comes."""
+    reader = spark.readStream.schema("value string, poll_id bigint, arrival_ms bigint")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # The writer ends each text with one line feed of its own.
+    return numbered_lines(reader.text(path, wholetext=True).withColumn(
+        "body", F.expr("left(value, length(value) - 1)")))

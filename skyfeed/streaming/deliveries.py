@@ -1,62 +1,76 @@
 """Each record once, however often it is delivered.
 
-The ids of records already taken in lie in a table of their own, split into
-blocks of neighbouring ids.  A micro-batch is compared only with the blocks it
-touches, so nothing is held in Spark's state store, and a copy is recognised
-however late it comes.
+The numbers of the records taken in are kept as ranges, which grow together as they
+touch.  So nothing is held in Spark's state store, a million records in a row are a few
+rows, and a copy is recognised however late it comes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skyfeed.sources.sinks import read_or_empty
+from skyfeed.streaming.levels import read_merged, write_merged
+
+#: Numbers that one task looks through in order; ranges end at its multiples.
+BLOCK = 100_000
 
 
 @dataclass(frozen=True)
 class RecordIds:
-    """The columns that identify a record, and SQL for the name of its block:
-    text of letters, digits and hyphens that neighbouring ids share."""
+    """The columns that identify a record: its series, and its number there."""
+
+    series: tuple[str, ...]
+    number: str
+
+
+TOPIC_RECORDS = RecordIds(("topic", "partition"), "offset")
+SNAPSHOT_LINES = RecordIds(("poll_id",), "line_no")
+
 
-    columns: tuple[str, ...]
-    block: str
+def join_ranges(ranges: DataFrame, ids: RecordIds) -> DataFrame:
+    """Ranges (series, block, first, last) that touch become one."""
+    in_order = Window.partitionBy(*ids.series, "block").orderBy("first")
+    return (ranges.withColumn("new", (F.col("first") > F.lag("last").over(in_order) + 1).cast("int"))
+            .withColumn("part", F.sum(F.coalesce("new", F.lit(0))).over(in_order))
+            .groupBy(*ids.series, "block", "part")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select(*ids.series, "block", "first", "last"))
 
 
-#: 100,000 offsets of a topic partition, or 1,000 snapshots, to a block.
-TOPIC_RECORDS = RecordIds(
-    ("topic", "partition", "offset"),
-    "concat(ifnull(string(`partition`), 'none'), '-', ifnull(string(`offset` div 100000), 'none'))")
-SNAPSHOT_LINES = RecordIds(("poll_id", "line_no"), "ifnull(string(poll_id div 1000), 'none')")
+def _ranges(records: DataFrame, ids: RecordIds) -> DataFrame:
+    """A range for each record.  A missing number counts as -1."""
+    number = F.coalesce(ids.number, F.lit(-1)).cast("bigint")
+    return records.select(*ids.series, F.floor(number / BLOCK).alias("block"),
+                          number.alias("first"), number.alias("last"))
 
 
 def first_deliveries(batch: DataFrame, ids: RecordIds, folder: str, batch_id: int) -> DataFrame:
     """The records of ``batch`` that no earlier micro-batch took in, each once.
 
-    ``folder`` is the table of ids.  What this batch itself noted there in an
+    ``folder`` is the table of ranges.  What this batch itself noted there in an
     attempt that broke off does not count."""
-    once = batch.dropDuplicates(list(ids.columns))
-    if batch_id == 0:
-        return once
-    touched = [r[0] for r in batch.select(F.expr(ids.block)).distinct().collect()]
-    if not touched:
-        return once
-    schema = T.StructType([batch.schema[c] for c in ids.columns]
-                          + [T.StructField("batch_id", T.LongType())])
-    # The braces match the blocks that exist; a block seen for the first time has no folder.
-    seen = read_or_empty(batch.sparkSession, f"{folder}/block={{{','.join(touched)}}}", schema,
-                         basePath=folder).where(F.col("batch_id") < batch_id)
-    same = reduce(and_, [once[c].eqNullSafe(seen[c]) for c in ids.columns])
-    return once.join(seen, same, "left_anti")
+    number = F.coalesce(ids.number, F.lit(-1)).cast("bigint")
+    records = batch.withColumns({"_block": F.floor(number / BLOCK), "_at": number,
+                                 "_until": F.lit(None).cast("bigint")})
+    taken = read_merged(batch.sparkSession, folder, _ranges(batch, ids).schema, batch_id - 1)
+    touched = records.select(*ids.series, "_block").distinct()
+    same = [taken[c].eqNullSafe(touched[c]) for c in ids.series] + [taken["block"] == touched["_block"]]
+    ranges = taken.join(touched, same, "left_semi").select(
+        *ids.series, F.col("block").alias("_block"), F.col("first").alias("_at"),
+        F.col("last").alias("_until"))
+    # In order of numbers, a record was taken in if a range before it reaches it.
+    in_order = Window.partitionBy(*ids.series, "_block").orderBy("_at", F.col("_until").isNull())
+    return (records.unionByName(ranges, allowMissingColumns=True)
+            .withColumns({"_before": F.lag("_at").over(in_order),
+                          "_reached": F.max("_until").over(in_order)})
+            .where("_until IS NULL AND NOT _before <=> _at AND ifnull(_reached < _at, true)")
+            .select(*batch.columns))
 
 
 def note_deliveries(fresh: DataFrame, ids: RecordIds, folder: str, batch_id: int) -> None:
-    """Add the ids of ``fresh`` to the table; a replay replaces its own."""
-    (fresh.select(*ids.columns, F.expr(ids.block).alias("block"), F.lit(batch_id).alias("batch_id"))
-     .repartition("block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("block", "batch_id").parquet(folder))
+    """Add the numbers of ``fresh`` to the table; a replay replaces its own."""
+    write_merged(join_ranges(_ranges(fresh, ids), ids), folder, batch_id,
+                 lambda ranges: join_ranges(ranges, ids))

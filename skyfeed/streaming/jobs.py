@@ -19,6 +19,7 @@ from skyfeed.operators.aggregate import latest_per_key
 from skyfeed.sources.sinks import batch_path, read_batches, write_batch
 from skyfeed.streaming.deliveries import (
     SNAPSHOT_LINES, TOPIC_RECORDS, RecordIds, first_deliveries, note_deliveries)
+from skyfeed.streaming.levels import last_commit, read_committed, read_merged, write_merged
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -71,14 +72,16 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
     (``state/``), message counts per model and 2-second interval
     (``counts/``), record counts per decode status (``statuses/``), and last
     the next offset per topic partition (``positions/``), so positions are
-    committed only after the outputs are written."""
+    committed only after the outputs are written.  Readers see all of these at
+    once, when Spark has finished the batch."""
     decoded = msg.decode(msg.subscribe(records, topics))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         acc = batch.where(F.col("status") == "accepted")
-        write_batch(st.state_of(acc), os.path.join(out_dir, "state"), batch_id)
+        write_merged(st.state_of(acc).select(*_STATE_SCHEMA.fieldNames()),
+                     os.path.join(out_dir, "state"), batch_id, _merge_state)
         counts = acc.groupBy("batch_ms", "aircraft_model").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, os.path.join(out_dir, "counts"), batch_id)
+        write_merged(counts, os.path.join(out_dir, "counts"), batch_id, _add_counts())
         statuses = batch.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
         write_batch(statuses, os.path.join(out_dir, "statuses"), batch_id)
         positions = batch.groupBy("topic", "partition").agg(
@@ -90,59 +93,28 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
 
 def _merge_state(parts: DataFrame) -> DataFrame:
     return latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS),
-                          total="n_messages")
+                          total="n_messages").select(*_STATE_SCHEMA.fieldNames())
 
 
-def _snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "state_snapshots"), _STATE_SCHEMA)
+def _add_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda parts: parts.groupBy(*(keys or ("batch_ms", "aircraft_model"))).agg(
+        F.sum("n").alias("n"))
 
 
 def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current state from the consumer's outputs: the newest compacted
-    snapshot (if any) and the per-batch states written after it; per key the
-    row of the greatest (timestamp, topic, partition, offset), message counts
-    summed."""
-    parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
-    snaps = _snapshots(spark, out_dir)
-    upto = snaps.agg(F.max("batch_id")).first()[0]
-    if upto is not None:
-        newest = snaps.where(F.col("batch_id") == F.lit(upto))
-        parts = parts.where(F.col("batch_id") > F.lit(upto)).unionByName(newest)
-    return _merge_state(parts.drop("batch_id"))
-
-
-def compact_state(spark: SparkSession, out_dir: str) -> int | None:
-    """Fold the per-batch states into one snapshot, stored as
-    ``state_snapshots/batch_id=<last batch folded>``, so readers merge one
-    snapshot and the batches after it.  The newest batch is left out, as it may
-    be half written and may be written again; a batch starts only after the one
-    before it was committed, so all others are complete.
-    Returns the last batch folded, or None when there is nothing to fold."""
-    parts = read_batches(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA)
-    newest = parts.agg(F.max("batch_id")).first()[0]
-    last = parts.where(F.col("batch_id") < F.lit(newest)).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    # Only batches up to `last` are folded, even if more land meanwhile.
-    snaps = _snapshots(spark, out_dir)
-    upto = snaps.agg(F.max("batch_id")).first()[0]
-    if upto is not None and upto >= last:
-        return upto
-    base = parts.where(F.col("batch_id") <= F.lit(last))
-    if upto is not None:
-        base = base.where(F.col("batch_id") > F.lit(upto)).unionByName(
-            snaps.where(F.col("batch_id") == F.lit(upto)))
-    folded = _merge_state(base.drop("batch_id")).select(*_STATE_SCHEMA.fieldNames())
-    write_batch(folded, os.path.join(out_dir, "state_snapshots"), last)
-    return last
+    """Current state from the consumer's outputs: per key the row of the greatest
+    (timestamp, topic, partition, offset), message counts summed."""
+    return _merge_state(read_merged(spark, os.path.join(out_dir, "state"), _STATE_SCHEMA,
+                                    last_commit(spark, out_dir)))
 
 
 def read_counts(spark: SparkSession, out_dir: str, folder: str = "counts",
                 keys: tuple[str, ...] = ("batch_ms", "aircraft_model"),
                 schema: T.StructType = _COUNT_SCHEMA) -> DataFrame:
-    """Totals per key from per-batch partial counts."""
-    parts = read_batches(spark, os.path.join(out_dir, folder), schema)
-    return parts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    """Totals per key over all finished batches; a late record adds to its interval
+    whenever it comes."""
+    return _add_counts(*keys)(read_merged(spark, os.path.join(out_dir, folder), schema,
+                                          last_commit(spark, out_dir)))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -188,7 +160,7 @@ def dashboard_stream(records: DataFrame, out_dir: str, topics: str | Iterable[st
 
 def read_dashboard(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest dashboard table, rank 1 the oldest of the aircraft shown."""
-    tables = read_batches(spark, os.path.join(out_dir, "dashboard"), _STATE_SCHEMA)
+    tables = read_committed(spark, out_dir, "dashboard", _STATE_SCHEMA)
     last = tables.agg(F.max("batch_id").alias("batch_id"))
     current = tables.join(last, "batch_id", "left_semi")
     return st.most_recent(current, 8)
@@ -214,7 +186,7 @@ def sliding_counts_stream(records: DataFrame, out_dir: str, topics: str | Iterab
                           F.lit(slide_ms))
         windows = (slides.select(F.explode(ends).alias("batch_ms"), "aircraft_model", "n")
                    .groupBy("batch_ms", "aircraft_model").agg(F.sum("n").alias("n")))
-        write_batch(windows, os.path.join(out_dir, "windows"), batch_id)
+        write_merged(windows, os.path.join(out_dir, "windows"), batch_id, _add_counts())
 
     return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
@@ -243,7 +215,7 @@ def late_tolerant_counts_stream(records: DataFrame, out_dir: str,
 def read_latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final totals of ``late_tolerant_counts_stream``: per interval and model
     the total written by the latest micro-batch."""
-    parts = read_batches(spark, os.path.join(out_dir, "totals"), _COUNT_SCHEMA)
+    parts = read_committed(spark, out_dir, "totals", _COUNT_SCHEMA)
     return latest_per_key(parts, ["batch_ms", "aircraft_model"], ["batch_id"], ["n"]).drop(
         "batch_id")
 
@@ -269,7 +241,7 @@ def read_landed(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
         T.StructField("batch_ms", T.LongType()), T.StructField("key", T.StringType())]
         + [T.StructField(c, T.StringType()) for c in VALUE_FIELDS])
-    return read_batches(spark, os.path.join(out_dir, "messages"), schema).drop("batch_id")
+    return read_committed(spark, out_dir, "messages", schema).drop("batch_id")
 
 
 # ---------------------------------------------------------------- producer
@@ -295,7 +267,8 @@ def produce_topic(lines: DataFrame, out_dir: str, topic: str, **trigger) -> Stre
         write_batch(rejected, os.path.join(out_dir, "quarantine"), batch_id)
         statuses = batch.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"),
                                  "status").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(statuses, os.path.join(out_dir, "statuses"), batch_id)
+        write_merged(statuses, os.path.join(out_dir, "statuses"), batch_id,
+                     _add_counts("batch_ms", "status"))
 
     return _start(labelled, write, out_dir, SNAPSHOT_LINES, **trigger)
 
@@ -306,7 +279,7 @@ def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
         T.StructField("poll_id", T.LongType()), T.StructField("line_no", T.LongType()),
         T.StructField("arrival_ms", T.LongType()), T.StructField("topic", T.StringType())])
     # Each batch folder is partitioned by topic below it.
-    df = read_batches(spark, os.path.join(out_dir, "messages"), schema)
+    df = read_committed(spark, out_dir, "messages", schema)
     return df.select("topic", "key", "value", "poll_id", "line_no", "arrival_ms")
 
 
@@ -323,7 +296,8 @@ def line_status_stream(lines: DataFrame, out_dir: str, **trigger) -> StreamingQu
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"),
                                "status").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, os.path.join(out_dir, "statuses"), batch_id)
+        write_merged(counts, os.path.join(out_dir, "statuses"), batch_id,
+                     _add_counts("batch_ms", "status"))
 
     return _start(labelled, write, out_dir, SNAPSHOT_LINES, **trigger)
 
@@ -343,6 +317,11 @@ _LIVE_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in (*_LIVE_ORDER, "n_messages")])
 
 
+def _merge_live(parts: DataFrame) -> DataFrame:
+    return latest_per_key(parts, ["key"], list(_LIVE_ORDER), list(VALUE_FIELDS),
+                          total="n_messages").select(*_LIVE_SCHEMA.fieldNames())
+
+
 def land_lines(lines: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
     """Keep the numbered lines of new snapshots in ``lines/``.  A snapshot is one
     row of its source, so a micro-batch holds all of its lines or none."""
@@ -353,7 +332,7 @@ def land_lines(lines: DataFrame, out_dir: str, **trigger) -> StreamingQuery:
 
 
 def read_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "lines"), _LINE_SCHEMA).drop("batch_id")
+    return read_committed(spark, out_dir, "lines", _LINE_SCHEMA).drop("batch_id")
 
 
 def snapshots_to_state(lines: DataFrame, out_dir: str, topic: str, shown: int = 8,
@@ -381,9 +360,11 @@ def snapshots_to_state(lines: DataFrame, out_dir: str, topic: str, shown: int =
         accepted = msg.unpack(messages, *_LIVE_ORDER).where("status = 'accepted'")
         state = latest_per_key(accepted, ["key"], list(_LIVE_ORDER), list(VALUE_FIELDS),
                                count_as="n_messages")
-        put(state, "state")
-        put(accepted.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"), "aircraft_model")
-            .agg(F.count(F.lit(1)).alias("n")), "counts")
+        write_merged(state.select(*_LIVE_SCHEMA.fieldNames()), os.path.join(out_dir, "state"),
+                     batch_id, _merge_live)
+        write_merged(accepted.groupBy(interval_end_ms(F.col("arrival_ms")).alias("batch_ms"),
+                                      "aircraft_model").agg(F.count(F.lit(1)).alias("n")),
+                     os.path.join(out_dir, "counts"), batch_id, _add_counts())
         folder = os.path.join(out_dir, "dashboard")
         put(_refreshed(state, folder, batch_id, _LIVE_SCHEMA, _LIVE_ORDER, shown), "dashboard")
         table = lines.sparkSession.read.schema(_LIVE_SCHEMA).parquet(batch_path(folder, batch_id))
@@ -394,12 +375,12 @@ def snapshots_to_state(lines: DataFrame, out_dir: str, topic: str, shown: int =
 
 def read_live_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest state of every aircraft from ``snapshots_to_state``."""
-    parts = read_batches(spark, os.path.join(out_dir, "state"), _LIVE_SCHEMA)
-    return latest_per_key(parts, ["key"], list(_LIVE_ORDER), list(VALUE_FIELDS), total="n_messages")
+    return _merge_live(read_merged(spark, os.path.join(out_dir, "state"), _LIVE_SCHEMA,
+                                   last_commit(spark, out_dir)))
 
 
 def read_live_dashboard(spark: SparkSession, out_dir: str, shown: int = 8) -> DataFrame:
     """The latest dashboard of ``snapshots_to_state``, rank 1 the oldest shown."""
-    tables = read_batches(spark, os.path.join(out_dir, "dashboard"), _LIVE_SCHEMA)
+    tables = read_committed(spark, out_dir, "dashboard", _LIVE_SCHEMA)
     current = tables.join(tables.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi")
     return st.most_recent(current, shown, _LIVE_ORDER)

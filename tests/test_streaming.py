@@ -7,13 +7,15 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skyfeed.plans import feed as feed_plans
 from skyfeed.plans import state as state_plans
 from skyfeed.plans import topic as topic_plans
+from skyfeed.sources import snapshot_files
 from skyfeed.sources.tables import read_stream
-from skyfeed.streaming import jobs
+from skyfeed.streaming import deliveries, jobs, levels
 from tests.oracle import assert_rows
 
 
@@ -176,42 +178,91 @@ def test_late_tolerant_counts_drop_only_late_records(spark, tmp_path, odd_dir):
     assert sum(got.values()) <= sum(full.values())
 
 
-def test_compacted_state_reads_the_same(spark, tmp_path, odd_dir, landed_records):
-    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
-    _stage(landed_records[:4], inbox)
-    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
-    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
-    before = sorted(tuple(r) for r in jobs.read_state(spark, out).collect())
-    assert jobs.compact_state(spark, out) is not None
-    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) == before
-    _stage(landed_records[4:], inbox)
-    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
-    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
-    jobs.compact_state(spark, out)
-    want = state_plans.latest_state(spark, odd_dir).collect()
-    from skyfeed.operators import state as st
-    got = st.state_rows(jobs.read_state(spark, out)).collect()
-    assert_rows([tuple(r) for r in got], [tuple(r) for r in want])
-
-
-def test_compaction_leaves_out_a_half_written_batch(spark, tmp_path, odd_dir, landed_records):
-    """A batch broken off after part of its output is written again in full."""
-    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
-    _stage(landed_records[:6], inbox)
-    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=2)
-    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
-    want = sorted(tuple(r) for r in jobs.read_state(spark, out).collect())
+def _undo_last_commit(out: str) -> int:
+    """As if the job had stopped just before Spark noted its last batch as finished."""
     commits = os.path.join(out, "_checkpoint", "commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
-    folder = os.path.join(out, "state", f"batch_id={last}")
-    written = spark.read.parquet(folder)
-    part = spark.createDataFrame(written.limit(2).collect(), written.schema)
-    part.write.mode("overwrite").parquet(folder)
-    assert jobs.compact_state(spark, out) == last - 1
-    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) != want
-    stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=2)
-    jobs.consume_topic(stream, out, "positions.live").awaitTermination()
-    assert sorted(tuple(r) for r in jobs.read_state(spark, out).collect()) == want
+    return last
+
+
+def test_a_batch_is_seen_whole_or_not_at_all(spark, tmp_path, landed_records, monkeypatch):
+    """The job stops between two outputs of a batch: readers see neither, and the next
+    run writes the batch again in full."""
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+
+    def results():
+        return [sorted(map(tuple, read(spark, out).collect()), key=str)
+                for read in (jobs.read_state, jobs.read_counts)]
+
+    def consume():
+        stream = read_stream(spark, inbox, "topic_records", max_files_per_trigger=1)
+        jobs.consume_topic(stream, out, "positions.live").awaitTermination()
+
+    _stage(landed_records[:3], inbox)
+    consume()
+    before = results()
+    _stage(landed_records[3:4], inbox)
+    with monkeypatch.context() as broken:
+        whole = jobs.write_merged
+
+        def stop_at_counts(df, folder, *rest):
+            if folder.endswith("counts"):
+                raise RuntimeError("stopped")
+            whole(df, folder, *rest)
+
+        broken.setattr(jobs, "write_merged", stop_at_counts)
+        with pytest.raises(StreamingQueryException):
+            consume()
+    assert results() == before
+    consume()
+    after = results()
+    assert after != before
+    _undo_last_commit(out)
+    assert results() == before
+    consume()
+    assert results() == after
+
+
+def test_few_folders_hold_a_thousand_batches():
+    held = {}
+    for batch in range(1000):
+        held[batch] = {batch}.union(*(held[k] for k in levels.taken_over(batch)))
+        folders = levels.standing(batch)
+        assert len(folders) <= 10
+        assert sorted(b for k in folders for b in held[k]) == list(range(batch + 1))
+
+
+def test_taken_numbers_are_kept_as_ranges(spark, tmp_path):
+    folder = str(tmp_path / "ranges")
+    ids = deliveries.TOPIC_RECORDS
+    offsets = [(0, 400_000), (400_005, 1_000_000), (400_002, 400_004), (399_990, 400_010)]
+    fresh = []
+    for batch_id, (start, stop) in enumerate(offsets):
+        batch = spark.range(start, stop).selectExpr("'positions.live' AS topic", "0 AS partition",
+                                                    "id AS offset", "id AS other")
+        batch = batch.unionByName(batch.where("offset % 1000 = 0"))
+        for _ in range(2):  # the second time as a replay
+            new = deliveries.first_deliveries(batch, ids, folder, batch_id).checkpoint()
+            deliveries.note_deliveries(new, ids, folder, batch_id)
+        fresh.append(sorted(r.offset for r in new.collect()) if new.count() < 100 else new.count())
+    assert fresh == [400_000, 599_995, [400_002, 400_003], [400_000, 400_001, 400_004]]
+    taken = levels.read_merged(spark, folder, spark.read.parquet(folder).drop("batch_id").schema, 3)
+    assert taken.count() == 10 and taken.selectExpr("sum(last - first + 1)").first()[0] == 1_000_000
+
+
+def test_snapshot_files_are_taken_in_once_whenever_they_land(spark, tmp_path):
+    """Files land between runs, late and out of order.  Their lines are made up."""
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    snapshots = [(7, 700, "a\nb\n"), (9, 900, ""), (8, 950, "c\r\nd"), (2, 990, "e"), (7, 995, "f\n\n")]
+    want = {(7, 0, 700, "a"), (7, 1, 700, "b"), (8, 0, 950, "c"), (8, 1, 950, "d"), (2, 0, 990, "e"),
+            (7, 0, 995, "f"), (7, 1, 995, "")}
+    for part in (snapshots[:2], snapshots[2:], []):
+        if part:
+            snapshot_files.land_snapshot_files(
+                spark.createDataFrame(part, "poll_id bigint, arrival_ms bigint, body string"), inbox)
+        jobs.land_lines(snapshot_files.stream_landed_files(spark, inbox, 2), out).awaitTermination()
+    got = [tuple(r) for r in jobs.read_lines(spark, out).collect()]
+    assert len(got) == len(want) and set(got) == want
