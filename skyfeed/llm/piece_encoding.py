@@ -75,6 +75,8 @@ class PieceEncoder:
             whole, a, b = ways[self._together(ways[:, 1], ways[:, 2], self.rank[ways[:, 0]])].T
             self.left[whole], self.right[whole] = a, b
         self.longest = max(map(len, pieces))
+        self.inside = np.array(sorted({(ord(a) << 32) | ord(b) for p in pieces
+                                       for a, b in zip(p, p[1:])}), np.int64)
         keys = np.array([self._text_hash(p) for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(list(pieces.values()))[order]
@@ -165,6 +167,26 @@ class PieceEncoder:
         return path[path >= 0], (path >= 0).sum(1)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has.  Where two characters stand side by
+        side in no piece, no piece reaches across: words are cut there, and each distinct
+        part is encoded once.  So a long text without spaces is no long word."""
+        text = "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        word_starts = np.cumsum([0, *map(len, words[:-1])])
+        pairs = (codes[:-1] << 32) | codes[1:]
+        at = np.minimum(np.searchsorted(self.inside, pairs), len(self.inside) - 1)
+        cut = np.append(True, self.inside[at] != pairs)
+        cut[word_starts] = True
+        starts = np.flatnonzero(cut)
+        parts = [text[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(text)])]
+        number = {part: k for k, part in enumerate(dict.fromkeys(parts))}
+        ids, sizes = self._encode_parts(list(number))
+        which = np.fromiter(map(number.__getitem__, parts), np.int64, len(parts))
+        begins = np.cumsum(sizes) - sizes
+        return (ids[ragged(begins[which], sizes[which])],
+                np.add.reduceat(sizes[which], np.searchsorted(starts, word_starts)))
+
+    def _encode_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(w) for w in words])
         sizes, parts = np.zeros(len(words), np.int64), [np.zeros(0, np.int64)] * len(words)
         for length in np.unique(lengths).tolist():

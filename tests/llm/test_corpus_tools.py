@@ -22,7 +22,7 @@ from skyfeed.llm import (
     token_counts, token_store, vector_dedup)
 from skyfeed.llm.bpe import BpeEncoder, tokenizer_path
 from skyfeed.llm.html_nodes import decode, features, parse
-from skyfeed.llm.piece_encoding import PieceEncoder, decode_documents, encode_documents
+from skyfeed.llm.piece_encoding import PieceEncoder, decode_documents, encode_documents, encoding_digests
 
 ODD_TEXTS = ["", None, " ", "one", "two words", "\n\n\t", "a \n b", "it's 1.5 € 🙂", "x" * 3000,
              "same text here for all", "same text here for all", "trailing  ", "日本語 テスト"]
@@ -72,6 +72,25 @@ def test_piece_ids_are_those_of_the_library_and_decode(spark, docs):
     assert {r.doc_id: r.text for r in back} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_a_long_text_without_spaces_has_the_ids_of_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = tokenizer_path("piece_bpe_32k.model"), random.Random(1)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(100_000)),
+             "".join(rng.choices("abcdeéж漢#. ", k=3000)).replace(" ", "")]
+    ids, bounds = PieceEncoder.of(path).encode(pa.array(texts))
+    library = SentencePieceProcessor(model_file=path)
+    for k, text in enumerate(texts):
+        assert ids[bounds[k]:bounds[k + 1]].tolist() == library.encode(text)
+
+
+def test_encoding_digests_through_spark(spark, docs):
+    path = tokenizer_path("piece_bpe_32k.model")
+    found = encoding_digests(docs, path)
+    assert found.where("round_trip").count() == docs.count()
+    assert encoding_digests(empty(docs), path).count() == 0
+
+
 def test_trie_counts_equal_a_plain_forward_pass():
     tokens = [bytes([b]) for b in range(256)] + [b"ab", b" ab", b"abc", b"bc", b" a", b"cab"]
     counter = token_counts.UnigramCounter(tokens)
