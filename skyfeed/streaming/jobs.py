@@ -91,6 +91,15 @@ def consume_topic(records: DataFrame, out_dir: str, topics: str | Iterable[str],
     return _start(decoded, write, out_dir, TOPIC_RECORDS, **trigger)
 
 
+def keep_store_current(records: DataFrame, out_dir: str, topics: str | Iterable[str],
+                       write: Callable[[DataFrame], None], **trigger) -> StreamingQuery:
+    """Hand the latest state of the keys that each micro-batch touched to ``write``, such as
+    ``sources.store.write_newer_state`` with its client.  Records that come again or late
+    do no harm there, so none are remembered here."""
+    accepted = msg.decode(msg.subscribe(records, topics)).where(F.col("status") == "accepted")
+    return _start(accepted, lambda batch, _: write(st.state_of(batch)), out_dir, **trigger)
+
+
 def _merge_state(parts: DataFrame) -> DataFrame:
     return latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS),
                           total="n_messages").select(*_STATE_SCHEMA.fieldNames())
