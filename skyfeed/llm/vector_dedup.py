@@ -144,7 +144,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
     reachable by links) and kept (whether that is its own).  Vectors that are
     null, zero, without a label or with null or non-finite components link with
     nothing.  Each length has rotations of its own, learned from ``sample``
-    vectors at most; all vectors are indexed.  Ids must be unique.  Other columns are not kept."""
+    vectors at most; all vectors are indexed.  Every row has its row in the result: equal
+    rows link with each other, and a row without an id is kept.  Rows that repeat an id with
+    another vector share one component.  Other columns are not kept."""
     vectors = vectors.select(F.col(id_col).cast("bigint").alias("id"),
                              F.col(vector_col).cast("array<double>").alias("vector"),
                              F.col(label_col).alias("label"))
@@ -217,7 +219,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.99,
              .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"),
                      F.coalesce("component", "doc").alias("component")))
     linked = valid.join(heads, ["label", "vector"]).select("id", "n", "component")
-    return vectors.select("id").join(linked, "id", "left").select(
-        F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+    alone = vectors.where(~F.coalesce(usable, F.lit(False))).select(
+        "id", F.lit(0).alias("n"), F.col("id").alias("component"))
+    return linked.unionByName(alone).select(
+        F.col("id").alias("vec_id"), F.col("n").cast("bigint").alias("n_links"),
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))

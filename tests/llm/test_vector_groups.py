@@ -68,3 +68,14 @@ def test_vectors_of_each_length_are_compared(spark):
     assert len(got) == len(rows)
     assert not any(got[i].kept for i in range(500, 551))
     assert got[551].n_links == 0
+
+
+def test_repeated_rows_missing_ids_and_no_rows(spark):
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "a"), (2, [1.0, 0.1], "a"), (3, None, "a"),
+            (3, None, "a"), (None, [0.0, 1.0], "a"), (None, None, None)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label string")
+    found = vector_dedup.near_vectors(frame)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (3, 0, 3, True),
+        (None, 0, None, True), (None, 0, None, True)], key=str)
+    assert vector_dedup.near_vectors(frame.where("false")).count() == 0
