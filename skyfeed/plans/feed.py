@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfeed.functions.time import hour_floor_ms, interval_end_ms
 from skyfeed.operators import feed as feed_ops
+from skyfeed.operators import repair
 from skyfeed.operators.aggregate import latest_per_key
 from skyfeed.session import new_run_dir
 from skyfeed.sources.sinks import write_table
@@ -219,3 +220,8 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "rejected_lines")
     write_table(rejected, path)
     return spark.read.schema(rejected.schema).parquet(path)
+
+
+def recover_feed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that the producer's token split loses or garbles, repaired."""
+    return repair.recovered_reports(_lines(spark, tables_dir))

@@ -8,6 +8,9 @@ The same jobs run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import os
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,10 @@ from skyfeed.functions.time import HOUR_MS, epoch_ms, floor_ms
 from skyfeed.operators import state as st
 from skyfeed.plans.tracks import sessions
 from skyfeed.session import new_run_dir
+from skyfeed.sources import live_topic
 from skyfeed.sources.snapshot_files import (
     land_snapshot_files, numbered_lines, stream_landed_files)
+from skyfeed.sources.store import stored_fields
 from skyfeed.sources.tables import read_table, read_table_stream
 from skyfeed.streaming import jobs
 
@@ -132,3 +137,22 @@ def snapshots_to_live_state(spark: SparkSession, tables_dir: str, topic: str = L
     out = new_run_dir(spark, "snapshots_to_live_state")
     jobs.snapshots_to_state(_snapshot_lines(spark, tables_dir), out, topic).awaitTermination()
     return jobs.read_live_state(spark, out)
+
+
+def publish_live_topic(spark: SparkSession, tables_dir: str, topic: str = LIVE) -> DataFrame:
+    """Producer job for a live topic: the messages of new snapshots, as a reader gets them
+    after dropping those sent again."""
+    out = new_run_dir(spark, "publish_live_topic")
+    folder = os.path.join(out, "topic")
+    jobs.publish_snapshots(_snapshot_lines(spark, tables_dir), out, topic,
+                           partial(live_topic.append_to_folder, folder=folder)).awaitTermination()
+    return live_topic.distinct_messages(live_topic.read_folder(spark, folder))
+
+
+def stream_state_to_store(spark: SparkSession, tables_dir: str, topics: str = LIVE) -> DataFrame:
+    """Consumer job for the store: every field of every hash after the stream was written
+    on top of what the store held."""
+    out = new_run_dir(spark, "stream_state_to_store")
+    jobs.keep_store_table(_records(spark, tables_dir), out, topics).awaitTermination()
+    return jobs.read_store_table(spark, out,
+                                 stored_fields(read_table(spark, tables_dir, "store_entries")))

@@ -16,6 +16,7 @@ from skyfeed.operators import feed as feed_ops
 from skyfeed.operators import messages as msg
 from skyfeed.operators import state as st
 from skyfeed.operators.aggregate import latest_per_key
+from skyfeed.sources import live_topic, store
 from skyfeed.sources.sinks import batch_path, read_batches, write_batch
 from skyfeed.streaming.deliveries import (
     SNAPSHOT_LINES, TOPIC_RECORDS, RecordIds, first_deliveries, note_deliveries)
@@ -100,6 +101,27 @@ def keep_store_current(records: DataFrame, out_dir: str, topics: str | Iterable[
     return _start(accepted, lambda batch, _: write(st.state_of(batch)), out_dir, **trigger)
 
 
+def keep_store_table(records: DataFrame, out_dir: str, topics: str | Iterable[str],
+                     **trigger) -> StreamingQuery:
+    """Write each aircraft's hash into a store kept as a table (``store/``).  Of a hash's
+    messages the newest wins, whenever it is written."""
+    accepted = msg.decode(msg.subscribe(records, topics)).where(F.col("status") == "accepted")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_merged(store.hash_fields(st.state_of(batch)), os.path.join(out_dir, "store"),
+                     batch_id, store.newest_fields)
+
+    return _start(accepted, write, out_dir, **trigger)
+
+
+def read_store_table(spark: SparkSession, out_dir: str, start: DataFrame) -> DataFrame:
+    """The fields of all hashes on top of those that the store held at the ``start``, with
+    the position of the message that set them."""
+    written = read_merged(spark, os.path.join(out_dir, "store"),
+                          T.StructType.fromDDL(store.FIELD_SCHEMA), last_commit(spark, out_dir))
+    return store.newest_fields(written.unionByName(start))
+
+
 def _merge_state(parts: DataFrame) -> DataFrame:
     return latest_per_key(parts, ["key"], list(msg.RECENCY), list(VALUE_FIELDS),
                           total="n_messages").select(*_STATE_SCHEMA.fieldNames())
@@ -282,6 +304,17 @@ def produce_topic(lines: DataFrame, out_dir: str, topic: str, **trigger) -> Stre
     return _start(labelled, write, out_dir, SNAPSHOT_LINES, **trigger)
 
 
+def publish_snapshots(lines: DataFrame, out_dir: str, topic: str, send: Callable[[DataFrame], None],
+                      **trigger) -> StreamingQuery:
+    """Publish the reports of new snapshots to a live topic through ``send``, such as
+    ``live_topic.send_to_kafka`` with its servers.
+
+    A batch that was broken off is sent again as a whole; its messages then carry the same
+    ids as before.  Lines that are not ok give no message."""
+    records = live_topic.to_records(msg.encode_messages(feed_ops.extract_reports_all(lines), topic))
+    return _start(records, lambda batch, _: send(batch), out_dir, **trigger)
+
+
 def read_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T.StructType([
         T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),

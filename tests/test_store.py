@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from skyfeed.operators import state as st
 from skyfeed.plans import state as state_plans
-from skyfeed.sources.store import write_newer_state
+from skyfeed.plans import streams
+from skyfeed.sources.store import stored_fields, write_newer_state
 from skyfeed.sources.tables import read_stream, read_table
 from skyfeed.streaming import jobs
+from tests import brute
+from tests.oracle import assert_rows
 
 
 class Changed(Exception):
@@ -44,8 +47,8 @@ class FileStore:
     def hset(self, key: str, mapping: dict) -> None:
         self.calls.append(("hset", key, mapping))
 
-    def delete(self, key: str) -> None:
-        self.calls.append(("delete", key, None))
+    def hdel(self, key: str, *fields: str) -> None:
+        self.calls.append(("hdel", key, fields))
 
     def _load(self) -> dict:
         if not os.path.exists(self.path):
@@ -68,7 +71,8 @@ class FileStore:
                 elif name == "hset":
                     hashes.setdefault(key, {}).update(value)
                 else:
-                    hashes.pop(key, None)
+                    for field in value:
+                        hashes[key].pop(field, None)
             if writes:
                 with open(self.path + ".new", "w") as file:
                     json.dump(data, file)
@@ -98,3 +102,43 @@ def test_batches_in_any_order_leave_the_newest_state(spark, tmp_path, odd_dir):
         fields = {name: row[column] for name, column in st.HASH_TO_COLUMN.items()}
         assert {k: v for k, v in stored[key].items() if k != "position"} == {
             k: v for k, v in fields.items() if v is not None}
+
+
+def test_fields_of_others_stay(spark, tmp_path):
+    path = str(tmp_path / "store.json")
+    FileStore(path).pipeline().execute()
+    with open(path, "w") as file:
+        json.dump({"hashes": {"a": {"squawk": "7700", "speed": "1", "altitude": "2"}}, "runs": 0}, file)
+    state = spark.createDataFrame([("a", *"12", None, *"4567", 5, "t", 0, 1)], "key string, " + ", ".join(
+        f"{f} string" for f in brute.FIELDS) + ", seconds int, topic string, partition int, offset bigint")
+    write_newer_state(state.withColumn("timestamp", F.timestamp_seconds("seconds")),
+                      functools.partial(FileStore, path), Changed)
+    with open(path) as file:
+        stored = json.load(file)["hashes"]["a"]
+    assert stored["squawk"] == "7700" and stored["speed"] == "4" and "altitude" not in stored
+
+
+def _want_fields(tables_dir):
+    fields = {}
+    for r in brute.rows(tables_dir, "store_entries"):
+        if r["kind"] == "hash" and r["field"] is not None and r["value"] is not None:
+            at = r["key"], r["field"]
+            fields[at] = max(fields.get(at, ""), r["value"], key=str.encode)
+    fields = {at: (value, None, None, None, None) for at, value in fields.items()}
+    for key, d in brute.state(tables_dir).items():
+        for name, column in st.HASH_TO_COLUMN.items():
+            fields[key, name] = (d[column], *brute.recency(d))
+    return [(*at, *row) for at, row in fields.items()]
+
+
+def test_store_table_in_any_order(spark, tmp_path, odd_dir):
+    want = _want_fields(odd_dir)
+    assert_rows([tuple(r) for r in streams.stream_state_to_store(spark, odd_dir).collect()], want)
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    records = read_table(spark, odd_dir, "topic_records")
+    for part in (records.where("offset % 3 = 2"), records.where("offset % 3 < 2"), records.limit(99)):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        jobs.keep_store_table(read_stream(spark, inbox, "topic_records"), out,
+                              "positions.live").awaitTermination()
+    start = stored_fields(read_table(spark, odd_dir, "store_entries"))
+    assert_rows([tuple(r) for r in jobs.read_store_table(spark, out, start).collect()], want)
