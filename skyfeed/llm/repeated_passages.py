@@ -6,8 +6,9 @@ belongs to the window's anchor, the least hash among its shorter substrings, so
 windows have equal anchors.  Neighbouring windows of one anchor travel as one piece of
 text.  Only anchors that several documents have matter, and equal pieces count as one.
 
-Where an anchor's pieces differ, they may still have windows in common.  Each shard sorts the suffixes of its pieces.  Neighbours that agree in ``length``
-bytes hold the same window, which belongs to the document with the least id.
+Where an anchor's pieces differ, they may still have windows in common.  Each shard sorts
+the suffixes of its pieces.  Neighbours that agree in ``length`` bytes hold the same window,
+which belongs to the document with the least id.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SHARD_BYTES = 2_000_000
 #: Pieces of one anchor that stay together; where there are more, their windows are dealt
 #: out one by one.
 ANCHOR_PIECES = 5000
-#: An anchor is about half as long as a window.
+#: The half of an anchor's number that tells its place.
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -64,10 +65,30 @@ def pieces(data: np.ndarray, offsets: np.ndarray, length: int
             hashes.of(starts, ends + length - 1).view(np.int64))
 
 
-def _occurrences(docs: DataFrame, length: int, whole: bool) -> DataFrame:
-    """anchor and doc of every piece; with ``whole`` its digest and place too, that is
-    its start in the text times 64 plus its number of windows."""
-    fields = ["anchor", "doc", "piece", "place"][:4 if whole else 2]
+def _shared_anchors(docs: DataFrame, length: int) -> DataFrame:
+    """Anchors of pieces in more than one document."""
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_bytes(batch.column("text"))
+            starts, _, anchors, _ = pieces(data, offsets, length)
+            doc = batch.column("doc").to_numpy(zero_copy_only=False)[
+                np.searchsorted(offsets, starts, "right") - 1]
+            order = np.argsort(anchors)
+            anchors, doc = anchors[order], doc[order]
+            first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+            ends = [f.reduceat(doc, first) if len(first) else doc for f in (np.minimum, np.maximum)]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (anchors[first], *ends)],
+                                             ["anchor", "low", "high"])
+
+    return (docs.mapInArrow(span, "anchor bigint, low bigint, high bigint").groupBy("anchor")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .where("low < high").select("anchor"))
+
+
+def _occurrences(docs: DataFrame, length: int) -> DataFrame:
+    """anchor, doc, digest and place of every piece; the place is its start in the text
+    times 64 plus its number of windows."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -75,13 +96,11 @@ def _occurrences(docs: DataFrame, length: int, whole: bool) -> DataFrame:
             starts, counts, anchors, digests = pieces(data, offsets, length)
             text = np.searchsorted(offsets, starts, "right") - 1
             doc = batch.column("doc").to_numpy(zero_copy_only=False)[text]
-            if not whole:
-                _, once = np.unique(np.stack((anchors, doc)), axis=1, return_index=True)
-                anchors, doc = anchors[once], doc[once]
-            values = [anchors, doc, digests, (starts - offsets[text]) * 64 + counts]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in values[:len(fields)]], fields)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(v) for v in (anchors, doc, digests, (starts - offsets[text]) * 64 + counts)],
+                ["anchor", "doc", "piece", "place"])
 
-    return docs.mapInArrow(cut, ", ".join(f"{f} bigint" for f in fields))
+    return docs.mapInArrow(cut, "anchor bigint, doc bigint, piece bigint, place bigint")
 
 
 def _piece_texts(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
@@ -205,11 +224,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         raise ValueError("length must be from 2 to 64 bytes")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     named = docs.select(F.col("doc_id").alias("doc"), "text").where("doc IS NOT NULL")
-    shared = written(_occurrences(named, length, whole=False).groupBy("anchor")
-                     .agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-                     .where("low < high").select("anchor"), "shared_anchors")
-    places = written(_occurrences(named, length, whole=True).join(shared, "anchor", "left_semi"),
-                     "places")
+    shared = written(_shared_anchors(named, length), "shared_anchors")
+    places = written(_occurrences(named, length).join(shared, "anchor", "left_semi"), "places")
     first = written(places.groupBy("anchor", "piece").agg(
         F.min(F.struct("doc", "place")).alias("first")).select("anchor", "piece", "first.*"), "pieces")
     # The windows of an anchor with one piece are in no other piece.

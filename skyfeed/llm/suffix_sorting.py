@@ -68,27 +68,30 @@ def _induce_names(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray) -> np
     """As ``_induce_bytes``, for strings of very many different letters."""
     tails = np.cumsum(np.bincount(text))
     heads = np.concatenate(([0], tails[:-1])).tolist()
-    order, letters, up = [-1] * len(text), text.tolist(), rising.tolist()
+    order = [-1] * len(text)
     free = tails.tolist()
-    for at in seeds[::-1].tolist():
-        free[letters[at]] -= 1
-        order[free[letters[at]]] = at
-    for k in range(len(order)):
-        at = order[k] - 1
-        if at >= 0 and not up[at]:
-            letter = letters[at]
-            order[heads[letter]] = at
-            heads[letter] += 1
+    for at, letter in zip(seeds[::-1].tolist(), text[seeds[::-1]].tolist()):
+        free[letter] -= 1
+        order[free[letter]] = at
+    # The letter in front of each place if its suffix is of the wanted type, else -1; the
+    # last entry stands for places of the order that are still free.
+    falls = np.concatenate(([-1], np.where(rising, -1, text))).tolist()
+    rises = np.concatenate(([-1], np.where(rising, text, -1)[:-1], [-1])).tolist()
+    for at in order:  # grows on the way
+        letter = falls[at]
+        if letter >= 0:
+            to = heads[letter]
+            order[to] = at - 1
+            heads[letter] = to + 1
     free = tails.tolist()
-    last = letters[-1]
+    last = int(text[-1])
     free[last] -= 1
     order[free[last]] = len(order) - 1
-    for k in range(len(order) - 1, -1, -1):
-        at = order[k] - 1
-        if at >= 0 and up[at]:
-            letter = letters[at]
-            free[letter] -= 1
-            order[free[letter]] = at
+    for at in reversed(order):
+        letter = rises[at]
+        if letter >= 0:
+            to = free[letter] = free[letter] - 1
+            order[to] = at - 1
     return np.array(order)
 
 
