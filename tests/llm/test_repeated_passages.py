@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyfeed.llm import repeated_passages
@@ -66,3 +68,17 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, together):
     if together == 3:
         assert repeated_passages.removal_digests(
             repeated_passages.remove_repeats(frame.where("false"))).count() == 0
+
+
+def test_a_shard_needs_little_memory():
+    rng = np.random.default_rng(3)
+    n = repeated_passages.SHARD_BYTES // 62
+    texts = [bytes(t) for t in rng.integers(97, 123, (n, 62), np.uint8)]
+    texts[5] = texts[9][10:] + b"0123456789"
+    tracemalloc.start()
+    found = repeated_passages.earlier_windows(pa.array(texts, pa.binary()), np.arange(n)[::-1], 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Bytes 10 to 61 of text 9 are in text 5, whose document is greater.
+    assert np.flatnonzero(found).tolist() == [5] and found[5] == 0b111
+    assert peak < 60_000_000
