@@ -7,11 +7,12 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from skyfeed.llm import token_alignment
+from skyfeed.llm import tables, token_alignment
 from skyfeed.llm.bpe import token_bytes, tokenizer_path
 
 TEXTS = ["", None, " ", "one", "Grüße an die 🙂 Welt", "a<|endoftext|>b <s> x", "\n\ntwo  spaces ",
@@ -73,3 +74,23 @@ def test_alignment_equals_a_plain_count(spark, monkeypatch, block):
                 r.groups_sha256) == want[r.doc_id], TEXTS[r.doc_id]
     if block == 60:
         assert token_alignment.align_documents(frame.where("false"), *paths).count() == 0
+
+
+def test_blocks_leave_memory_as_they_are_written(spark, monkeypatch):
+    kept = []
+
+    def watched(df, name, **options):
+        kept.append(tables.written(df, name, **options))
+        return kept[-1]
+
+    monkeypatch.setattr(token_alignment, "written", watched)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 100_000)
+    words = " ".join(f"word{k}" for k in range(200_000))
+    texts = [(k, words[k * 50_000:][:50_000]) for k in range(32)]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)
+    monkeypatch.setitem(token_alignment.WRITE_SOON, "parquet.block.size", "100000")
+    token_alignment.align_documents(
+        frame, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    files = [pq.ParquetFile(path.removeprefix("file:")) for path in kept[0].inputFiles()]
+    assert sum(f.metadata.num_rows for f in files) > 10
+    assert max(f.metadata.row_group(g).num_rows for f in files for g in range(f.num_row_groups)) < 10
