@@ -248,6 +248,15 @@ def test_rules_and_ranking_find_bad_documents(labelled, docs):
     assert quality_rules.learn_quality_rules(empty(texts), labels) == []
 
 
+def test_ranking_learns_from_every_labelled_document(spark):
+    texts = spark.range(26_000).selectExpr(
+        "id AS doc_id", "concat(repeat('word ', CAST(id % 7 AS int)), id) AS text")
+    ranking = quality_ranking.learn_ranking(texts, texts.selectExpr("doc_id", "int(doc_id % 7 > 4) AS quality"))
+    taught = texts.where(~quality_ranking.held_out("doc_id")).toArrow().column("text")
+    assert len(taught) > 20_000
+    assert np.allclose(ranking.mean, quality_ranking.features(taught).mean(0), atol=1e-9)
+
+
 def test_text_statistics(spark):
     text = "a b c d a b c\nx\n \nx\n\nq|*"
     stats = quality_rules.with_statistics(
