@@ -155,3 +155,10 @@ def test_a_track_starts_without_a_distance(spark, tables):
     assert first.count() > 0 and first.where("dist_km IS NOT NULL").count() == 0
     single = tracks.track_distance(spark, tables).where("n_points = 1")
     assert single.where("total_km <> 0 OR max_leg_km IS NOT NULL").count() == 0
+
+
+def test_few_copies_of_a_position_meet_all_neighbours(spark):
+    points = spark.range(4000).selectExpr(
+        "0 AS poll_id", "string(id) AS key", "degrees(asin(2 * rand(1) - 1)) AS lat", "360 * rand(2) - 180 AS lon")
+    cubes, near = tracks.in_cubes(points, 50.0)
+    assert cubes.count() == 4000 and 4000 < near.count() < 6 * 4000
