@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from itertools import groupby
 
 import pytest
@@ -100,6 +101,19 @@ def test_map_across_the_date_line_and_between_opposite_places(spark):
     assert got["pole", 0][0] == pytest.approx(90)
 
 
+def test_places_between_reports_are_compiled_to_machine_code(spark, tables):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = tracks.map_replay(spark, tables)._jdf.queryExecution()
+        code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    # Java leaves methods of more than 8,000 bytes to its interpreter.
+    assert sizes and max(sizes) <= 8000
+
+
 def _true_report(line):
     """The eight fields by the json module alone, numbers found again in the text."""
     try:
