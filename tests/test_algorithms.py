@@ -9,6 +9,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from skyfeed.operators import graph
@@ -137,6 +138,30 @@ def test_hotspots_cover_every_valid_position(spark, small_dir):
     assert [s.hotspot for s in spots] == [1, 2, 3, 4, 5]
 
 
+def test_hotspots_settle_on_all_positions_from_a_bounded_start(spark, monkeypatch):
+    # Made up: 3,000 places around three towns, one of them across the 180-degree meridian.
+    rng = np.random.default_rng(5)
+    towns = np.array([(10.0, 20.0), (-40.0, 179.9), (60.0, -90.0)])
+    spots = towns[np.arange(3000) % 3] + rng.normal(size=(3000, 2))
+    spots[:, 1] = (spots[:, 1] + 180) % 360 - 180
+    points = spark.createDataFrame([(f"k{i % 7}", *map(float, p)) for i, p in enumerate(spots)],
+                                   "key string, lat double, lon double")
+    fitted = []
+    fit = KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, df: fitted.append(df.count()) or fit(self, df))
+    monkeypatch.setattr(models, "START_PLACES", 300, raising=False)
+    monkeypatch.setattr(models, "CUBES", 20, raising=False)
+    got = models.hotspots(points, k=3).orderBy("center_lat").collect()
+    assert fitted[0] <= 300
+    assert [(r.n_reports, r.n_aircraft) for r in got] == [(1000, 7)] * 3
+    la, lo = np.radians(spots).T
+    xyz = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], 1)
+    for row, town in zip(got, (1, 0, 2)):
+        x, y, z = xyz[town::3].mean(0)
+        assert (row.center_lat, row.center_lon) == pytest.approx(
+            (np.degrees(np.arctan2(z, np.hypot(x, y))), np.degrees(np.arctan2(y, x))))
+
+
 def test_every_report_without_a_model_gets_a_guess(spark, small_dir):
     lines = feed_plans.line_status(spark, small_dir)
     rows = models.missing_model_imputation(spark, small_dir).collect()
