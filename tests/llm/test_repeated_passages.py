@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tracemalloc
 
@@ -70,6 +71,14 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, together):
             repeated_passages.remove_repeats(frame.where("false"))).count() == 0
 
 
+def test_texts_meet_only_the_removed_windows(spark):
+    # All that the last step reads lies shuffled on disk together with the texts.
+    frame = spark.createDataFrame([(k, "x" * 60 + "y" * k) for k in range(9)], "doc_id bigint, text string")
+    found = repeated_passages.remove_repeats(frame)
+    assert len({os.path.dirname(path) for path in found.inputFiles()}) == 1
+    assert sorted(r.n_removed for r in found.collect())[:2] == [0, 60]
+
+
 def test_a_shard_needs_little_memory():
     rng = np.random.default_rng(3)
     n = repeated_passages.SHARD_BYTES // 62
