@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import tracemalloc
 
 import numpy as np
@@ -28,6 +29,13 @@ def test_suffix_arrays_equal_sorted_suffixes():
             assert common[b] == n or min(common[b], n) >= 40
 
 
+def test_one_letter_repeated_is_sorted_in_few_passes():
+    text = np.append(np.full(300_000, 9), 0).astype(np.uint8)
+    began = time.process_time()
+    assert (suffix_array(text) == np.arange(300_000, -1, -1)).all()
+    assert time.process_time() - began < 5
+
+
 def plain(rows, length):
     first = {}
     for doc, text in rows:
