@@ -7,13 +7,16 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from skyfeed.llm import tables, token_alignment
+from skyfeed.llm import bpe, piece_encoding, tables, token_alignment
 from skyfeed.llm.bpe import token_bytes, tokenizer_path
+from skyfeed.llm.id_table import IdTable
 
 TEXTS = ["", None, " ", "one", "Grüße an die 🙂 Welt", "a<|endoftext|>b <s> x", "\n\ntwo  spaces ",
          "日本語 テスト ok", "ＦＵＬＬ width ﬁne", "unhappiness is antidisestablishmentarianism, 12345.678",
@@ -94,3 +97,32 @@ def test_blocks_leave_memory_as_they_are_written(spark, monkeypatch):
     files = [pq.ParquetFile(path.removeprefix("file:")) for path in kept[0].inputFiles()]
     assert sum(f.metadata.num_rows for f in files) > 10
     assert max(f.metadata.row_group(g).num_rows for f in files for g in range(f.num_row_groups)) < 10
+
+
+def test_worker_memory_does_not_grow_with_the_texts(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_PARTS", 3_000)
+    monkeypatch.setattr(piece_encoding, "MAX_WORDS", 3_000)
+    monkeypatch.setattr(bpe.BpeEncoder, "_loaded", {})
+    monkeypatch.setattr(piece_encoding.PieceEncoder, "_loaded", {})
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligner = token_alignment.Aligner(*paths)
+    a_of, b_of = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
+    for k in range(0, 20_000, 1_000):
+        text = " ".join(f"often{i % 50} rare{i}x" for i in range(k, k + 1_000))
+        a, b = aligner.sides(pa.array([text]))
+        assert a.ids.tolist() == a_of.encode(" " + text, add_special_tokens=False).ids
+        assert b.ids.tolist() == b_of.encode(text)
+        for encoder in (aligner.encoder_a, aligner.encoder_b):
+            assert len(encoder.known.keys) <= 3_000 + 1_100
+            assert len(encoder.known.ids) <= 8 * 3_000 + 10_000
+
+
+def test_full_table_keeps_what_came_again():
+    table = IdTable(4)
+    for keys in ([1, 2, 3], [2, 4, 5], [6]):
+        keys = np.array(keys, np.uint64)
+        new = keys[table.missing(keys)]
+        table.add(new, np.full(len(new), 2), np.repeat(new, 2) * 10)
+    assert table.keys.tolist() == [2, 6]
+    ids, sizes = table.find(np.array([2, 6], np.uint64), np.array([1, 0, 1]))
+    assert ids.tolist() == [60, 60, 20, 20, 60, 60] and sizes.tolist() == [2, 2, 2]
