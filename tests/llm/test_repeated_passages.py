@@ -79,6 +79,24 @@ def test_removal_equals_a_plain_search(spark, monkeypatch, together):
             repeated_passages.remove_repeats(frame.where("false"))).count() == 0
 
 
+def test_pieces_of_all_anchors_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(k % 3, k % 5, k % 7, k) for k in range(50)],
+                                 "anchor bigint, doc bigint, piece bigint, place bigint")
+    found = repeated_passages._removable(repeated_passages._shared_anchors(rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(anchor") == plan.count("Exchange") == 1
+
+
+def test_a_phrase_said_again_and_again_gives_few_pieces():
+    text = b"0123456789 made up " + b"so so " * 100 + b"it ends here, after all of that and a bit more"
+    data = np.frombuffer(text * 2, np.uint8)
+    starts, counts, anchors, _ = repeated_passages.pieces(data, np.array([0, len(text), 2 * len(text)]), 50)
+    windows = [k for start, n in zip(starts, counts) for k in range(start, start + n)]
+    each = len(text) - 49
+    assert windows == [*range(each), *range(len(text), len(text) + each)]
+    assert counts.max() <= 26 and len(anchors) < 2 * 40
+
+
 def test_texts_meet_only_the_removed_windows(spark):
     # All that the last step reads lies shuffled on disk together with the texts.
     frame = spark.createDataFrame([(k, "x" * 60 + "y" * k) for k in range(9)], "doc_id bigint, text string")
