snapshot_stream_to_topic: each micro-batch is read and tokenised once

Symptom: streaming jobs that drop repeated records read and parsed part or all of a micro-batch twice.
Evidence: the search for records taken in before scans the batch in two places; both scans started together and computed it on different executors, before either had stored it.
Fix: the first micro-batch, which has nothing before it, is now scanned once and no longer stored as a whole; later ones are stored before the two scans start.
Effect: at 1 GB of input CPU 895 -> 605 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 17.15 -> 12.57 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3460 -> 2414 s, shuffle 15.34 -> 15.34 GB, spill 0.72 -> 0.84 GB, read 91.48 -> 66.53 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 605 -> 471 MB; with hot keys, at 1 GB of input CPU 845 -> 618 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 16.99 -> 12.57 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -43,13 +43,24 @@ def _start(stream: DataFrame, writer: BatchWriter, out_dir: str, ids: RecordIds
     delivered = os.path.join(out_dir, "_delivered")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several outputs: compute it once.
-        kept = [batch.persist()]
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return kept[-1]
+
         try:
             if ids:
-                kept.append(first_deliveries(batch, ids, delivered, batch_id).persist())
-                note_deliveries(kept[-1], ids, delivered, batch_id)
-            writer(kept[-1], batch_id)
+                if batch_id > 0:
+                    # Looked at twice to find what came before.  Readers that start together
+                    # would each compute it, so it is computed ahead of them.
+                    keep(batch).count()
+                batch = first_deliveries(batch, ids, delivered, batch_id)
+            # The batch feeds several outputs: compute it once.
+            batch = keep(batch)
+            if ids:
+                note_deliveries(batch, ids, delivered, batch_id)
+            writer(batch, batch_id)
         finally:
             for df in kept:
                 df.unpersist()

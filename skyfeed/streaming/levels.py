@@ -61,7 +61,8 @@ def write_merged(df: DataFrame, folder: str, batch_id: int,
 def read_merged(spark: SparkSession, folder: str, schema: T.StructType, last: int) -> DataFrame:
     """The rows of all batches up to ``last``, still to be merged over few folders."""
     if last < 0:
-        return spark.createDataFrame([], schema)
+        # Known to be empty, so that the optimizer drops what is joined with it.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*(batch_path(folder, k) for k in standing(last)))
 
 

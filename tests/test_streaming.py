@@ -253,6 +253,25 @@ def test_taken_numbers_are_kept_as_ranges(spark, tmp_path):
     assert taken.count() == 10 and taken.selectExpr("sum(last - first + 1)").first()[0] == 1_000_000
 
 
+def test_each_batch_is_computed_once(spark, tmp_path, odd_dir, monkeypatch):
+    """Readers of a batch that start together on two machines would both compute it."""
+    def seen(batch, ids, folder, batch_id):
+        fresh = deliveries.first_deliveries(batch, ids, folder, batch_id)
+        plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+        held = [i.numCachedPartitions() == i.numPartitions() for i in
+                spark.sparkContext._jsc.sc().getRDDStorageInfo()] if batch.is_cached else []
+        readers.append((plan.count("LogicalRDD") + plan.count("InMemoryRelation"), bool(held) and all(held)))
+        return fresh
+
+    readers = []
+    monkeypatch.setattr(jobs, "first_deliveries", seen)
+    inbox = str(tmp_path / "inbox")
+    _stage(_split(os.path.join(odd_dir, "feed_lines.parquet"), str(tmp_path / "parts"), 2, "arrival_ms"), inbox)
+    jobs.produce_topic(read_stream(spark, inbox, "feed_lines", 1), str(tmp_path / "out"),
+                       "positions.live").awaitTermination()
+    assert readers == [(1, False), (2, True)]
+
+
 def test_snapshot_files_are_taken_in_once_whenever_they_land(spark, tmp_path):
     """Files land between runs, late and out of order.  Their lines are made up."""
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
