@@ -176,3 +176,21 @@ def test_few_copies_of_a_position_meet_all_neighbours(spark):
         "0 AS poll_id", "string(id) AS key", "degrees(asin(2 * rand(1) - 1)) AS lat", "360 * rand(2) - 180 AS lon")
     cubes, near = tracks.in_cubes(points, 50.0)
     assert cubes.count() == 4000 and 4000 < near.count() < 6 * 4000
+    # Most positions are out of reach of the next cube on an axis.
+    assert near.count() < 2.5 * 4000
+
+
+def test_pairs_in_one_cube_and_across_its_sides(spark, tmp_path):
+    # Made up: aircraft in a row to the north and to the east, at a pole and on both sides of
+    # the 180-degree meridian, one line that came twice and one without a position.
+    places = [(0.4 * k, 0.0) for k in range(12)] + [(0.0, 0.4 * k) for k in range(1, 12)] + [
+        (89.9, 10.0), (89.9, -170.0), (5.0, 179.9), (5.0, -179.9), ("x", 0.0)]
+    rows = [(1, k + 1, 5, f',"a":["4B",{lat},{lon},3,400,50,"77","R1","A320","K{k:02}",17,"AAA","BBB"]')
+            for k, (lat, lon) in enumerate(places)]
+    spark.createDataFrame([*rows, rows[3]], "poll_id bigint, line_no bigint, arrival_ms bigint, line string"
+                          ).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    got = [(r.key_a, r.key_b) for r in tracks.nearby_aircraft(spark, str(tmp_path)).collect()]
+    north = [f"K{k:02}" for k in range(12)]
+    east = ["K00"] + [f"K{k:02}" for k in range(12, 23)]
+    beside = {pair for row in (north, east) for pair in zip(row, row[1:])}
+    assert len(got) == len(set(got)) and set(got) == beside | {("K23", "K24"), ("K25", "K26")}
